@@ -26,6 +26,7 @@ from hostlens.operators import metrics as met
 from hostlens.operators import prefixes as pre
 from hostlens.operators import reports as rep
 from hostlens.operators.attribution import UNKNOWN, attribute
+from hostlens.plans.sizing import run_folder, save_and_reload
 from hostlens.sources import feeds as fd
 from hostlens.sources.providers import read_provider_ranges
 from hostlens.sources.stage import read_stage_pairs
@@ -52,6 +53,7 @@ class Scorecard:
         threshold: int = 1,
         include_ipv6: bool = False,
         min_domains: int = 2,
+        work_dir: str | None = None,
     ):
         self.dns_lines = dns_lines
         self.provider_lines = provider_lines
@@ -62,6 +64,20 @@ class Scorecard:
         self.threshold = threshold
         self.include_ipv6 = include_ipv6
         self.min_domains = min_domains
+        self._work_dir = work_dir
+
+    @property
+    def work_dir(self) -> str:
+        """Folder of this run's saved step outputs (created on first use
+        under the session's shared checkpoint folder unless given)."""
+        if self._work_dir is None:
+            self._work_dir = run_folder(self.dns_lines.sparkSession, "scorecard")
+        return self._work_dir
+
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Save a step's output under the work folder and continue from the
+        saved copy, so later steps never re-derive it."""
+        return save_and_reload(df, f"{self.work_dir}/{name}")
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "Scorecard":
@@ -80,24 +96,24 @@ class Scorecard:
 
     @cached_property
     def classified(self) -> DataFrame:
-        return dom.classify_dns_lines(self.dns_lines, self.rules)
+        return self.stage("classified", dom.classify_dns_lines(self.dns_lines, self.rules))
 
     @cached_property
     def pairs(self) -> DataFrame:
         """``src_file, line_id, domain, pos, ip, time_last`` per valid address."""
-        return dom.pairs_from_classified(self.classified, keep_time=True)
+        return self.stage("pairs", dom.pairs_from_classified(self.classified, keep_time=True))
 
     @cached_property
     def provider_rows(self) -> DataFrame:
-        return read_provider_ranges(self.provider_lines)
+        return self.stage("provider_rows", read_provider_ranges(self.provider_lines))
 
     @cached_property
     def prefixes(self) -> DataFrame:
-        return pre.attribution_prefixes(self.provider_rows)
+        return self.stage("prefixes", pre.attribution_prefixes(self.provider_rows))
 
     @cached_property
     def union(self) -> DataFrame:
-        return pre.providers_union(self.provider_rows)
+        return self.stage("providers_union", pre.providers_union(self.provider_rows))
 
     def attribute_ips(self, df: DataFrame, rule: str = "longest", ip_col: str = "ip", out: str = "org") -> DataFrame:
         """Attribute a column of canonical addresses (either family)."""
@@ -112,7 +128,8 @@ class Scorecard:
     def triplets(self) -> DataFrame:
         """Pairs with the owner under the longest-prefix rule (or UNKNOWN)."""
         t = attribute(met.with_ipv4_words(self.pairs), self.prefixes, rule="longest")
-        return t.withColumn("org", F.coalesce(F.col("org"), F.lit(UNKNOWN))).drop("family", "hi", "lo", "org_ord")
+        t = t.withColumn("org", F.coalesce(F.col("org"), F.lit(UNKNOWN))).drop("family", "hi", "lo", "org_ord")
+        return self.stage("triplets", t)
 
     @cached_property
     def occurrences(self) -> DataFrame:
@@ -124,7 +141,7 @@ class Scorecard:
 
     @cached_property
     def capacity(self) -> DataFrame:
-        return met.address_capacity(self.orgs, self.include_ipv6)
+        return self.stage("capacity", met.address_capacity(self.orgs, self.include_ipv6))
 
     # -- Feed branch --------------------------------------------------------
 
@@ -143,12 +160,12 @@ class Scorecard:
     @cached_property
     def hits(self) -> DataFrame:
         """One row per feed record and distinct valid address."""
-        return fd.union_feeds(self.feed_lines, self.feed_entries)
+        return self.stage("feed_hits", fd.union_feeds(self.feed_lines, self.feed_entries))
 
     @cached_property
     def owned(self) -> DataFrame:
         """Distinct ``(source, ip)`` listings with their first-listed owner."""
-        return rep.attribute_first_listed(self.hits, self.prefixes)
+        return self.stage("feed_owned", rep.attribute_first_listed(self.hits, self.prefixes))
 
     @cached_property
     def ip_counts(self) -> DataFrame:
@@ -168,9 +185,9 @@ class Scorecard:
 
     @cached_property
     def abuse(self) -> DataFrame:
-        return rep.abuse_report(
+        return self.stage("abuse", rep.abuse_report(
             self.capacity, self.provider_orgs, self.ip_counts, self.totals, self.shared, self.feed_names
-        )
+        ))
 
     @cached_property
     def merged(self) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +54,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster this setting must name shared storage.  Only when it is
     unset (local runs and tests) is a fresh local folder created and set."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if not d:
         d = tempfile.mkdtemp(prefix="hostlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
-        spark.sparkContext.setCheckpointDir(d)
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
+
+
+def run_folder(spark: SparkSession, label: str = "run") -> str:
+    """A fresh folder for one run's saved step outputs, under the shared
+    checkpoint folder (so executors on any node can read it back)."""
+    return f"{checkpoint_dir(spark)}/hostlens-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def save_and_reload(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (replacing it whole) and return a
+    DataFrame reading it back.
+
+    This cuts the lineage at a step boundary: later steps plan against a
+    plain Parquet scan (with pushdown and pruning) instead of re-deriving
+    the step, and a lost executor only re-reads the saved files."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
