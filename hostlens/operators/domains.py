@@ -105,7 +105,8 @@ REASONS = ("error", "no_fqdn", "bad_domain", "no_ips")
 def classify_dns_lines(dns_lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Every DNS line with its extraction outcome.
 
-    Columns: ``line_id, src_file, line, time_last, domain, ips, reason``
+    Columns: ``line_id, src_file, line, loaded_at, time_last, domain, ips,
+    reason``
     where ``ips`` is the array of valid IPv4 addresses in rdata order
     (repeats kept) and ``reason`` is the first failing check (``error``,
     ``no_fqdn``, ``bad_domain``, ``no_ips``) or null for a line that yields
@@ -117,6 +118,7 @@ def classify_dns_lines(dns_lines: DataFrame, rules: DataFrame) -> DataFrame:
         "line_id",
         "src_file",
         "line",
+        "loaded_at",
         "time_last",
         "is_object",
         "rrname_kind",
@@ -142,6 +144,7 @@ def classify_dns_lines(dns_lines: DataFrame, rules: DataFrame) -> DataFrame:
         "line_id",
         "src_file",
         "line",
+        "loaded_at",
         "time_last",
         F.col("reg").alias("domain"),
         "ips",

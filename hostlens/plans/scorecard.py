@@ -124,6 +124,10 @@ class Scorecard:
         res = attribute(with_words, self.prefixes, rule=rule, family="_fam", hi="_hi", lo="_lo", out=out)
         return res.drop("_fam", "_hi", "_lo")
 
+    def attribute_words(self, df: DataFrame, rule: str = "longest", out: str = "org") -> DataFrame:
+        """Attribute rows that already carry ``family, hi, lo`` address words."""
+        return attribute(df, self.prefixes, rule=rule, out=out)
+
     @cached_property
     def triplets(self) -> DataFrame:
         """Pairs with the owner under the longest-prefix rule (or UNKNOWN)."""
@@ -203,6 +207,49 @@ class Scorecard:
         raw = read_stage_pairs(self.pair_lines)
         return raw.withColumn("_a", parse_ip(F.col("ip")))
 
+    @cached_property
+    def saved_triplets(self) -> DataFrame:
+        """Saved pairs with a valid address, attributed by the longest-prefix
+        rule (UNKNOWN when no prefix contains the address)."""
+        ok = self.saved_pairs.filter(F.col("_a").isNotNull()).select(
+            "src_file",
+            "line_id",
+            "domain",
+            F.col("_a.ip").alias("ip"),
+            F.col("_a.family").alias("family"),
+            F.col("_a.hi").alias("hi"),
+            F.col("_a.lo").alias("lo"),
+        )
+        t = attribute(ok, self.prefixes, rule="longest")
+        t = t.withColumn("org", F.coalesce(F.col("org"), F.lit(UNKNOWN))).drop("family", "hi", "lo", "org_ord")
+        return self.stage("saved_triplets", t)
+
+    @cached_property
+    def enrich_quality(self) -> DataFrame:
+        """Per saved pair file: lines, triplets written, lines whose address
+        is invalid, and written rows without an owner."""
+        lines = self.pair_lines.groupBy("src_file").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+        errors = (
+            self.saved_pairs.filter(F.col("_a").isNull())
+            .groupBy("src_file")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("errors"))
+        )
+        written = self.saved_triplets.groupBy("src_file").agg(
+            F.count(F.lit(1)).cast("bigint").alias("written"),
+            F.count_if(F.col("org") == UNKNOWN).cast("bigint").alias("missing_ip"),
+        )
+        return (
+            lines.join(written, "src_file", "left")
+            .join(errors, "src_file", "left")
+            .select(
+                "src_file",
+                "lines",
+                F.coalesce("written", F.lit(0)).cast("bigint").alias("written"),
+                F.coalesce("errors", F.lit(0)).cast("bigint").alias("errors"),
+                F.coalesce("missing_ip", F.lit(0)).cast("bigint").alias("missing_ip"),
+            )
+        )
+
 
 def fd_tables() -> tuple[str, ...]:
     return ("dns_lines", "provider_lines", "feed_lines", "feed_config", "suffix_lines", "pair_lines")

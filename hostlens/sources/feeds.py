@@ -449,3 +449,76 @@ def record_positions(records: DataFrame) -> DataFrame:
     """``record_no`` renumbered 1.. within each delivered file."""
     w = Window.partitionBy(*FILE_KEYS).orderBy("record_no", "line_id")
     return records.withColumn("record_no", F.row_number().over(w).cast("bigint"))
+
+
+# ---------------------------------------------------------------------------
+# Views used for review and testing
+# ---------------------------------------------------------------------------
+
+JSON_FEEDS = (
+    ("phishtank_json_ip", PHISHTANK_FIELDS),
+    ("spamhaus_exbl_v4", SPAMHAUS_FIELDS),
+    ("threatfox_json_ip", THREATFOX_FIELDS),
+)
+
+
+def json_feed_records(feed_lines: DataFrame) -> DataFrame:
+    """Object records of the JSON feeds' files: ``src_file, position,
+    record`` where ``position`` is the 0-based order of the record in its
+    delivered file (lines in order, then elements within a line)."""
+    parts = [
+        flatten_json_dumps(lines_of(feed_lines, _REGISTRY[name].default_path), fields)
+        for name, fields in JSON_FEEDS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    w = Window.partitionBy(*FILE_KEYS).orderBy("line_no", "idx")
+    return out.select(
+        "src_file", (F.row_number().over(w) - 1).cast("bigint").alias("position"), "record"
+    )
+
+
+def apwg_address_lists(feed_lines: DataFrame, path: str | None = None) -> DataFrame:
+    """``line_id, rank, ip``: the distinct valid addresses of each APWG
+    line's address-list cell, sorted as text and ranked from 1."""
+    lines = lines_of(feed_lines, path or _REGISTRY["apwg_csv_ip"].default_path)
+    ok = lines.withColumn("_f", csv_fields(F.col("line"), ",")).filter(F.size("_f") >= 4)
+    return ok.select(
+        "line_id", F.posexplode(explode_ip_lists(F.get(F.col("_f"), 3))).alias("pos", "ip")
+    ).select("line_id", (F.col("pos") + 1).cast("int").alias("rank"), "ip")
+
+
+def quarantine_feed_lines(feed_lines: DataFrame, entries: list[FeedEntry]) -> DataFrame:
+    """Data lines of configured feed files that yield no valid address.
+
+    Blank lines, ``#``, ``;`` and ``//`` comments and the header line of
+    header-carrying CSV feeds are not data.  ``reason`` is ``no_record``
+    when the line gives no record at all (unparseable, too short, a wrapper
+    or metadata object) and ``no_valid_address`` when its records hold no
+    valid address.  Columns: ``source, src_file, line_id, line_no, reason,
+    line``."""
+    header_feeds = ("shadowserver_csv_ip", "phish_domains_csv")
+    parts = []
+    for e in entries:
+        lines = lines_of(feed_lines, e.path).withColumn("source", F.lit(e.name))
+        t = strip_ws("line")
+        data = lines.filter((t != "") & ~t.startswith("#") & ~t.startswith(";") & ~t.startswith("//"))
+        if e.name in header_feeds:
+            data = data.filter(F.col("line_no") > 1)
+        parts.append(data.select("source", "src_file", "line_id", "line_no", "line"))
+    if not parts:
+        raise ValueError("no known feed configured")
+    data = parts[0]
+    for p in parts[1:]:
+        data = data.unionByName(p)
+    recs = feed_records(feed_lines, entries)
+    with_record = recs.select("source", "line_id").distinct()
+    with_addr = record_addresses(recs).select("source", "line_id").distinct()
+    flagged = (
+        data.join(with_record.withColumn("_rec", F.lit(True)), ["source", "line_id"], "left")
+        .join(with_addr.withColumn("_addr", F.lit(True)), ["source", "line_id"], "left")
+        .filter(F.col("_addr").isNull())
+    )
+    reason = F.when(F.col("_rec").isNull(), F.lit("no_record")).otherwise(F.lit("no_valid_address"))
+    return flagged.select("source", "src_file", "line_id", "line_no", reason.alias("reason"), "line")
