@@ -15,6 +15,7 @@ prefix length gives the network words to compare with equality.
 
 from __future__ import annotations
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -361,3 +362,43 @@ def prefix_size_decimal(family: Column, plen: Column) -> Column:
     b = pow2(F.greatest(F.least(e - 62, F.lit(62)), F.lit(0)))
     c = pow2(F.greatest(e - 124, F.lit(0)))
     return F.try_multiply(F.try_multiply(a, b), c).cast("decimal(38,0)")
+
+
+# --------------------------------------------------------------------------
+# Expressions built once per JVM and reused
+# --------------------------------------------------------------------------
+#
+# The parsers above are large expression trees, and building one from
+# Python costs a py4j round trip per node.  An expression that refers to its
+# input column by name is not tied to any DataFrame, so each is built once
+# per JVM and reused by every job that parses that column.
+
+_BUILT: dict = {}
+
+
+def reuse(key: tuple, build) -> Column:
+    """The expression ``build()`` for ``key``, built once per JVM."""
+    k = (id(SparkContext._gateway),) + key
+    if k not in _BUILT:
+        _BUILT[k] = build()
+    return _BUILT[k]
+
+
+def parse_ip_of(name: str, allow_padding: bool = False) -> Column:
+    """:func:`parse_ip` of the column called ``name``."""
+    return reuse(("parse_ip", name, allow_padding), lambda: parse_ip(F.col(name), allow_padding))
+
+
+def parse_ips_of(name: str) -> Column:
+    """:func:`parse_ip` of every element of the array column ``name``."""
+    return reuse(("parse_ips", name), lambda: F.transform(F.col(name), lambda c: parse_ip(c)))
+
+
+def parse_cidr_of(name: str) -> Column:
+    """:func:`parse_cidr` of the column called ``name``."""
+    return reuse(("parse_cidr", name), lambda: parse_cidr(F.col(name)))
+
+
+def parse_cidrs_of(name: str) -> Column:
+    """:func:`parse_cidr` of every element of the array column ``name``."""
+    return reuse(("parse_cidrs", name), lambda: F.transform(F.col(name), lambda c: parse_cidr(c)))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.functions.addresses import parse_ip
+from hostlens.functions.addresses import parse_ip_of
 from hostlens.operators import analysis as an
 from hostlens.operators import domains as dom
 from hostlens.operators import metrics as met
@@ -179,7 +179,7 @@ def normalize_ips(spark: SparkSession, folder: str) -> DataFrame:
     recs = _read_passive_dns(read_table(spark, folder, "dns_lines"))
     return (
         recs.select("line_id", F.posexplode("rdata").alias("position", "raw"))
-        .select("line_id", F.col("position").cast("int"), parse_ip(F.col("raw")).alias("a"))
+        .select("line_id", F.col("position").cast("int"), parse_ip_of("raw").alias("a"))
         .filter(F.col("a").isNotNull())
         .select("line_id", "position", "a.ip", "a.family", "a.hi", "a.lo")
     )

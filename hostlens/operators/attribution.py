@@ -24,6 +24,8 @@ Two ownership rules exist:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,13 +54,39 @@ def _lengths(owners: DataFrame) -> list[tuple[int, int]]:
     return sorted(((int(r["family"]), int(r["plen"])) for r in rows), key=lambda x: (-x[1], x[0]))
 
 
+@dataclass(frozen=True)
+class Owners:
+    """One owner per distinct prefix under a rule, ready for joins: the
+    owner table, the (family, length) pairs in use and whether the table
+    fits the broadcast limit.  Build it once with :func:`prepare_owners`
+    and pass it to every :func:`attribute` call of a run."""
+
+    table: DataFrame
+    rule: str
+    lengths: tuple
+    small: bool
+
+
+def prepare_owners(
+    prefixes: DataFrame, rule: str, path: str | None = None, broadcast_limit: int = BROADCAST_ROW_LIMIT
+) -> Owners:
+    """Aggregate ``prefixes`` to one owner per prefix under ``rule``; when
+    ``path`` is given the table is saved there and read back, so the many
+    joins that use it scan a small file instead of re-aggregating."""
+    table = prefix_owners(prefixes, rule)
+    if path is not None:
+        table.write.mode("overwrite").parquet(path)
+        table = prefixes.sparkSession.read.parquet(path)
+    return Owners(table, rule, tuple(_lengths(table)), is_small(table, broadcast_limit))
+
+
 def _masked(col: Column, mask: int) -> Column:
     return col.bitwiseAND(F.lit(mask).cast("bigint"))
 
 
 def attribute(
     df: DataFrame,
-    prefixes: DataFrame,
+    prefixes: DataFrame | Owners,
     rule: str = "longest",
     family: str = "family",
     hi: str = "hi",
@@ -69,16 +97,23 @@ def attribute(
     """Add ``out`` (owning org or null) and ``out + '_ord'`` to every row of
     ``df``, whose address is given by the ``family``/``hi``/``lo`` columns.
 
-    Rows are neither dropped nor duplicated."""
-    owners = prefix_owners(prefixes, rule)
-    lengths = _lengths(owners)
+    ``prefixes`` is a prefix table (``org, org_ord, family, plen, hi, lo``)
+    or an :class:`Owners` prepared for ``rule``.  Rows are neither dropped
+    nor duplicated."""
+    if isinstance(prefixes, Owners):
+        if prefixes.rule != rule:
+            raise ValueError(f"owners were prepared for rule {prefixes.rule!r}, not {rule!r}")
+        owners = prefixes
+    else:
+        owners = prepare_owners(prefixes, rule, broadcast_limit=broadcast_limit)
+    lengths = list(owners.lengths)
     if not lengths:
         return df.withColumn(out, F.lit(None).cast("string")).withColumn(
             out + "_ord", F.lit(None).cast("bigint")
         )
-    if is_small(owners, broadcast_limit):
-        return _attribute_broadcast(df, owners, lengths, rule, family, hi, lo, out)
-    return _attribute_shuffle(df, owners, lengths, rule, family, hi, lo, out)
+    if owners.small:
+        return _attribute_broadcast(df, owners.table, lengths, rule, family, hi, lo, out)
+    return _attribute_shuffle(df, owners.table, lengths, rule, family, hi, lo, out)
 
 
 def _attribute_broadcast(df, owners, lengths, rule, family, hi, lo, out):

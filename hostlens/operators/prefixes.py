@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.functions.addresses import parse_cidr, prefix_size_decimal
+from hostlens.functions.addresses import parse_cidr_of, parse_cidrs_of, prefix_size_decimal
 from hostlens.functions.text import list_items
 from hostlens.sources.providers import read_provider_ranges, split_provider_lines
 
@@ -23,14 +23,15 @@ def _entries(rows: DataFrame) -> DataFrame:
         "row_id",
         "org",
         F.posexplode(list_items(F.coalesce(F.col("ranges"), F.lit("")))).alias("item_no", "entry"),
-    ).withColumn("p", parse_cidr(F.col("entry")))
+    ).withColumn("p", parse_cidr_of("entry"))
 
 
 def with_prefix_list(rows: DataFrame) -> DataFrame:
     """Add ``prefixes``: the valid parsed entries of ``ranges`` in cell order
     (repeats kept), as an array of ``struct<cidr, family, plen, hi, lo>``."""
-    parsed = F.transform(list_items(F.coalesce(F.col("ranges"), F.lit(""))), lambda e: parse_cidr(e))
-    return rows.withColumn("prefixes", F.filter(parsed, lambda p: p.isNotNull()))
+    items = rows.withColumn("_items", list_items(F.coalesce(F.col("ranges"), F.lit(""))))
+    parsed = items.withColumn("_parsed", parse_cidrs_of("_items"))
+    return parsed.withColumn("prefixes", F.filter("_parsed", lambda p: p.isNotNull())).drop("_items", "_parsed")
 
 
 def explode_prefixes(provider_rows: DataFrame) -> DataFrame:

@@ -20,12 +20,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.functions.addresses import parse_ip
+from hostlens.functions.addresses import parse_ip_of
 from hostlens.operators import domains as dom
 from hostlens.operators import metrics as met
 from hostlens.operators import prefixes as pre
 from hostlens.operators import reports as rep
-from hostlens.operators.attribution import UNKNOWN, attribute
+from hostlens.operators.attribution import UNKNOWN, Owners, attribute, prepare_owners
 from hostlens.plans.sizing import run_folder, save_and_reload
 from hostlens.sources import feeds as fd
 from hostlens.sources.providers import read_provider_ranges
@@ -115,23 +115,36 @@ class Scorecard:
     def union(self) -> DataFrame:
         return self.stage("providers_union", pre.providers_union(self.provider_rows))
 
+    @cached_property
+    def longest_owners(self) -> Owners:
+        """Prefix owners under the longest-prefix rule, saved once per run."""
+        return prepare_owners(self.prefixes, "longest", f"{self.work_dir}/owners_longest")
+
+    @cached_property
+    def first_owners(self) -> Owners:
+        """Prefix owners under the first-listed rule, saved once per run."""
+        return prepare_owners(self.prefixes, "first", f"{self.work_dir}/owners_first")
+
+    def owners(self, rule: str) -> Owners:
+        return self.longest_owners if rule == "longest" else self.first_owners
+
     def attribute_ips(self, df: DataFrame, rule: str = "longest", ip_col: str = "ip", out: str = "org") -> DataFrame:
         """Attribute a column of canonical addresses (either family)."""
-        with_words = df.withColumn("_a", parse_ip(F.col(ip_col)))
+        with_words = df.withColumn("_a", parse_ip_of(ip_col))
         with_words = with_words.select(
             *df.columns, F.col("_a.family").alias("_fam"), F.col("_a.hi").alias("_hi"), F.col("_a.lo").alias("_lo")
         )
-        res = attribute(with_words, self.prefixes, rule=rule, family="_fam", hi="_hi", lo="_lo", out=out)
+        res = attribute(with_words, self.owners(rule), rule=rule, family="_fam", hi="_hi", lo="_lo", out=out)
         return res.drop("_fam", "_hi", "_lo")
 
     def attribute_words(self, df: DataFrame, rule: str = "longest", out: str = "org") -> DataFrame:
         """Attribute rows that already carry ``family, hi, lo`` address words."""
-        return attribute(df, self.prefixes, rule=rule, out=out)
+        return attribute(df, self.owners(rule), rule=rule, out=out)
 
     @cached_property
     def triplets(self) -> DataFrame:
         """Pairs with the owner under the longest-prefix rule (or UNKNOWN)."""
-        t = attribute(met.with_ipv4_words(self.pairs), self.prefixes, rule="longest")
+        t = attribute(met.with_ipv4_words(self.pairs), self.longest_owners, rule="longest")
         t = t.withColumn("org", F.coalesce(F.col("org"), F.lit(UNKNOWN))).drop("family", "hi", "lo", "org_ord")
         return self.stage("triplets", t)
 
@@ -164,12 +177,13 @@ class Scorecard:
     @cached_property
     def hits(self) -> DataFrame:
         """One row per feed record and distinct valid address."""
-        return self.stage("feed_hits", fd.union_feeds(self.feed_lines, self.feed_entries))
+        records = self.stage("feed_records", fd.feed_records(self.feed_lines, self.feed_entries))
+        return self.stage("feed_hits", fd.record_addresses(records))
 
     @cached_property
     def owned(self) -> DataFrame:
         """Distinct ``(source, ip)`` listings with their first-listed owner."""
-        return self.stage("feed_owned", rep.attribute_first_listed(self.hits, self.prefixes))
+        return self.stage("feed_owned", rep.attribute_first_listed(self.hits, self.first_owners))
 
     @cached_property
     def ip_counts(self) -> DataFrame:
@@ -205,7 +219,7 @@ class Scorecard:
         if self.pair_lines is None:
             raise ValueError("no saved pair lines were given")
         raw = read_stage_pairs(self.pair_lines)
-        return raw.withColumn("_a", parse_ip(F.col("ip")))
+        return raw.withColumn("_a", parse_ip_of("ip"))
 
     @cached_property
     def saved_triplets(self) -> DataFrame:
@@ -220,7 +234,7 @@ class Scorecard:
             F.col("_a.hi").alias("hi"),
             F.col("_a.lo").alias("lo"),
         )
-        t = attribute(ok, self.prefixes, rule="longest")
+        t = attribute(ok, self.longest_owners, rule="longest")
         t = t.withColumn("org", F.coalesce(F.col("org"), F.lit(UNKNOWN))).drop("family", "hi", "lo", "org_ord")
         return self.stage("saved_triplets", t)
 

@@ -24,7 +24,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostlens.functions.addresses import parse_ip, strip_ws
+from hostlens.functions.addresses import parse_ips_of, strip_ws
 from hostlens.functions.text import csv_fields, json_integer, json_string, list_items
 from hostlens.functions.times import integer_epoch, iso_epoch_seconds
 from hostlens.plans.sizing import broadcast_if_small
@@ -79,21 +79,29 @@ def _records(lines: DataFrame, cands: Column, timestamp: Column, domain: Column
     )
 
 
+def _unpad_ipv4(c: Column) -> Column:
+    """Strip leading zeros from each octet of a zero-padded dotted quad."""
+    t = strip_ws(c)
+    unpadded = F.array_join(
+        F.transform(F.split(t, r"\."), lambda p: F.regexp_replace(p, r"^0+(?=[0-9])", "")), "."
+    )
+    return F.when(t.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"), unpadded).otherwise(t)
+
+
 def record_addresses(records: DataFrame) -> DataFrame:
     """One row per record and distinct valid address (canonical text), with
-    the address words ``family, hi, lo``."""
-    parsed = records.withColumn(
-        "_addrs",
-        F.when(
-            F.col("pad"),
-            F.transform(F.coalesce("cands", F.array().cast("array<string>")), lambda c: parse_ip(c, True)),
-        ).otherwise(F.transform(F.coalesce("cands", F.array().cast("array<string>")), lambda c: parse_ip(c))),
-    )
+    the address words ``family, hi, lo``.
+
+    The address expression appears once in the plan: candidates of formats
+    that allow zero-padded octets are unpadded first, then every candidate
+    goes through the same strict parser."""
+    cands = F.coalesce("cands", F.array().cast("array<string>"))
+    texts = F.when(F.col("pad"), F.transform(cands, _unpad_ipv4)).otherwise(cands)
+    parsed = records.withColumn("_texts", texts).withColumn("_addrs", parse_ips_of("_texts"))
     valid = F.array_distinct(F.filter("_addrs", lambda a: a.isNotNull()))
-    return parsed.select(
-        *[c for c in RECORD_COLUMNS if c not in ("cands", "pad")], F.explode(valid).alias("a")
-    ).select(
-        *[c for c in RECORD_COLUMNS if c not in ("cands", "pad")],
+    keep = [c for c in RECORD_COLUMNS if c not in ("cands", "pad")]
+    return parsed.select(*keep, F.explode(valid).alias("a")).select(
+        *keep,
         F.col("a.ip").alias("ip"),
         F.col("a.family").alias("family"),
         F.col("a.hi").alias("hi"),
@@ -106,18 +114,23 @@ def record_addresses(records: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def explode_ip_lists(cell: Column) -> Column:
-    """Valid canonical addresses of an address-list cell, distinct and sorted
-    as text (JSON list, Python list with ``u''`` items, or comma text)."""
-    ips = F.transform(list_items(cell), lambda c: parse_ip(c)["ip"])
-    return F.array_sort(F.array_distinct(F.filter(ips, lambda x: x.isNotNull())))
+def with_ip_list(df: DataFrame, cell: Column, out: str) -> DataFrame:
+    """Add ``out``: the valid canonical addresses of an address-list cell
+    (JSON list, Python list with ``u''`` items, or comma text), distinct and
+    sorted as text."""
+    items = df.withColumn("_items", list_items(cell)).withColumn("_parsed", parse_ips_of("_items"))
+    ips = F.transform(F.filter("_parsed", lambda a: a.isNotNull()), lambda a: a["ip"])
+    return items.withColumn(out, F.array_sort(F.array_distinct(ips))).drop("_items", "_parsed")
 
 
 def apwg_records(lines: DataFrame) -> DataFrame:
-    """Headerless CSV ``domain,url,epoch,"address list"``; short lines skipped."""
+    """Headerless CSV ``domain,url,epoch,"address list"``; short lines skipped.
+
+    The address list is kept as raw candidates; validation happens once for
+    all feeds in :func:`record_addresses`."""
     f = csv_fields(F.col("line"), ",")
     ok = lines.withColumn("_f", f).filter(F.size("_f") >= 4)
-    return _records(ok, explode_ip_lists(F.get(F.col("_f"), 3)), integer_epoch(F.get(F.col("_f"), 2)))
+    return _records(ok, list_items(F.get(F.col("_f"), 3)), integer_epoch(F.get(F.col("_f"), 2)))
 
 
 def dshield_records(lines: DataFrame) -> DataFrame:
@@ -484,9 +497,10 @@ def apwg_address_lists(feed_lines: DataFrame, path: str | None = None) -> DataFr
     line's address-list cell, sorted as text and ranked from 1."""
     lines = lines_of(feed_lines, path or _REGISTRY["apwg_csv_ip"].default_path)
     ok = lines.withColumn("_f", csv_fields(F.col("line"), ",")).filter(F.size("_f") >= 4)
-    return ok.select(
-        "line_id", F.posexplode(explode_ip_lists(F.get(F.col("_f"), 3))).alias("pos", "ip")
-    ).select("line_id", (F.col("pos") + 1).cast("int").alias("rank"), "ip")
+    listed = with_ip_list(ok, F.get(F.col("_f"), 3), "_ips")
+    return listed.select("line_id", F.posexplode("_ips").alias("pos", "ip")).select(
+        "line_id", (F.col("pos") + 1).cast("int").alias("rank"), "ip"
+    )
 
 
 def quarantine_feed_lines(feed_lines: DataFrame, entries: list[FeedEntry]) -> DataFrame:
