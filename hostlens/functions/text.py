@@ -50,8 +50,10 @@ def csv_fields(line: Column, sep: str = ",") -> Column:
     """Split one delimited line into fields, honouring double-quote quoting
     with doubled quotes inside quoted fields (RFC 4180 style)."""
     s = "\\|" if sep == "|" else sep
-    pattern = rf'(?:^|{s})("(?:[^"]|"")*"|[^{s}]*)'
-    raw = F.regexp_extract_all(line, F.lit(pattern), 1)
+    # Every field is matched together with the separator before it (the line
+    # gets one in front), so an empty first field cannot swallow the next one.
+    pattern = rf'{s}("(?:[^"]|"")*"|[^{s}]*)'
+    raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
     return F.transform(
         raw,
         lambda f: F.when(
