@@ -46,8 +46,13 @@ def _card(spark: SparkSession, folder: str, **kw) -> Scorecard:
 
 
 def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged per-provider report of a whole run (steps 1 to 6)."""
-    return _card(spark, folder).merged
+    """The merged per-provider report of a whole run (steps 1 to 6).
+
+    Every step's output is saved under the run folder, and the four reports
+    and the DNS quality report are written there as delimited text."""
+    card = _card(spark, folder)
+    card.write_outputs(f"{card.work_dir}/outputs")
+    return card.merged
 
 
 def extract_domain_ip_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,7 @@ class Scorecard:
         include_ipv6: bool = False,
         min_domains: int = 2,
         work_dir: str | None = None,
+        resume: bool = False,
     ):
         self.dns_lines = dns_lines
         self.provider_lines = provider_lines
@@ -65,6 +67,7 @@ class Scorecard:
         self.include_ipv6 = include_ipv6
         self.min_domains = min_domains
         self._work_dir = work_dir
+        self.resume = resume
 
     @property
     def work_dir(self) -> str:
@@ -76,8 +79,28 @@ class Scorecard:
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Save a step's output under the work folder and continue from the
-        saved copy, so later steps never re-derive it."""
-        return save_and_reload(df, f"{self.work_dir}/{name}")
+        saved copy, so later steps never re-derive it.
+
+        With ``resume`` a step whose output was already saved in the work
+        folder (by an earlier, possibly interrupted run) is read back instead
+        of recomputed, so a run can restart at any step."""
+        path = f"{self.work_dir}/{name}"
+        if self.resume:
+            try:
+                return self.dns_lines.sparkSession.read.parquet(path)
+            except AnalysisException:
+                pass
+        return save_and_reload(df, path)
+
+    def write_outputs(self, folder: str) -> DataFrame:
+        """Write the orgs, capacity, abuse and merged reports as delimited
+        text and the DNS quality report, replacing earlier outputs whole;
+        return one row per report written."""
+        from hostlens.sinks.reports import write_report, write_reports
+
+        written = write_reports(self.orgs, self.capacity, self.abuse, self.merged, f"{folder}/reports")
+        write_report(dom.extract_quality_report(self.classified), f"{folder}/extract_quality")
+        return written
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **kw) -> "Scorecard":
@@ -154,11 +177,13 @@ class Scorecard:
 
     @cached_property
     def orgs(self) -> DataFrame:
-        return met.orgs_over_threshold(self.occurrences, self.union, self.threshold)
+        by_count = [F.desc("domaincount"), F.asc("Organization")]
+        return self.stage("orgs", met.orgs_over_threshold(self.occurrences, self.union, self.threshold)).orderBy(*by_count)
 
     @cached_property
     def capacity(self) -> DataFrame:
-        return self.stage("capacity", met.address_capacity(self.orgs, self.include_ipv6))
+        by_count = [F.desc("domaincount"), F.asc("Organization")]
+        return self.stage("capacity", met.address_capacity(self.orgs, self.include_ipv6)).orderBy(*by_count)
 
     # -- Feed branch --------------------------------------------------------
 
@@ -203,13 +228,14 @@ class Scorecard:
 
     @cached_property
     def abuse(self) -> DataFrame:
-        return self.stage("abuse", rep.abuse_report(
+        report = rep.abuse_report(
             self.capacity, self.provider_orgs, self.ip_counts, self.totals, self.shared, self.feed_names
-        ))
+        )
+        return self.stage("abuse", report).orderBy("hoster")
 
     @cached_property
     def merged(self) -> DataFrame:
-        return rep.merge_reports(self.capacity, self.abuse)
+        return self.stage("merged", rep.merge_reports(self.capacity, self.abuse)).orderBy("Organization")
 
     # -- Restart from saved pairs ------------------------------------------
 
