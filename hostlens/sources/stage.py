@@ -21,3 +21,14 @@ def read_stage_pairs(pair_lines: DataFrame) -> DataFrame:
         strip_ws(F.substring_index("line", "|", 1)).alias("domain"),
         strip_ws(F.expr("substr(line, instr(line, '|') + 1)")).alias("ip"),
     )
+
+
+# The same reader in SQL over the ``pair_lines`` table, used as a test oracle.
+READ_STAGE_PAIRS_SQL = r"""
+SELECT line_id,
+       src_file,
+       regexp_replace(split_part(line, '|', 1), '^\s+|\s+$', '', 'g') AS domain,
+       regexp_replace(substr(line, instr(line, '|') + 1), '^\s+|\s+$', '', 'g') AS ip
+FROM pair_lines
+WHERE instr(line, '|') > 0
+"""

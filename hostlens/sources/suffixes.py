@@ -49,3 +49,27 @@ def read_suffix_rules(suffix_lines: DataFrame) -> DataFrame:
     return rules.groupBy("suffix", "kind").agg(
         F.min_by("is_private", "line_no").alias("is_private")
     ).select("suffix", "kind", "is_private")
+
+
+# The same reader in SQL over the ``suffix_lines`` table, used as a test oracle.
+READ_SUFFIX_RULES_SQL = r"""
+WITH marked AS (
+    SELECT line_no,
+           lower(regexp_replace(line, '^\s+|\s+$', '', 'g')) AS text,
+           SUM(CASE WHEN instr(line, '===BEGIN PRIVATE DOMAINS===') > 0 THEN 1
+                    WHEN instr(line, '===END PRIVATE DOMAINS===') > 0 THEN -1
+                    ELSE 0 END)
+               OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) > 0 AS is_private
+    FROM suffix_lines
+), rules AS (
+    SELECT line_no,
+           CASE WHEN text LIKE '!%' THEN 'exception' WHEN text LIKE '*.%' THEN 'wildcard' ELSE 'plain' END AS kind,
+           regexp_replace(text, '^(!|\*\.)', '') AS suffix,
+           is_private
+    FROM marked
+    WHERE text <> '' AND NOT starts_with(text, '//')
+)
+SELECT suffix, kind, arg_min(is_private, line_no) AS is_private
+FROM rules
+GROUP BY suffix, kind
+"""
