@@ -24,6 +24,7 @@ Two ownership rules exist:
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -116,38 +117,46 @@ def attribute(
     return _attribute_shuffle(df, owners.table, lengths, rule, family, hi, lo, out)
 
 
+def _bigint(v: int) -> str:
+    return f"CAST({v} AS BIGINT)"
+
+
 def _attribute_broadcast(df, owners, lengths, rule, family, hi, lo, out):
-    work = df
-    picks = []
+    """One broadcast left join per prefix length in use, written as a single
+    SQL statement over two temporary views so the whole chain of joins is
+    analysed once."""
+    spark = df.sparkSession
+    tag = uuid.uuid4().hex[:12]
+    rows_view, owners_view = f"hostlens_rows_{tag}", f"hostlens_owners_{tag}"
+    df.createOrReplaceTempView(rows_view)
+    owners.createOrReplaceTempView(owners_view)
+    joins, aliases = [], []
     for i, (fam, plen) in enumerate(lengths):
         mhi, mlo = masks(fam, plen)
-        sub = owners.filter((F.col("family") == fam) & (F.col("plen") == plen)).select(
-            F.col("family").alias(f"_f{i}"),
-            F.col("hi").alias(f"_h{i}"),
-            F.col("lo").alias(f"_l{i}"),
-            F.col("org").alias(f"_o{i}"),
-            F.col("org_ord").alias(f"_r{i}"),
-        )
-        cond = (
-            (F.col(family) == F.col(f"_f{i}"))
-            & (_masked(F.col(hi), mhi) == F.col(f"_h{i}"))
-            & (_masked(F.col(lo), mlo) == F.col(f"_l{i}"))
+        a = f"o{i}"
+        aliases.append(a)
+        joins.append(
+            f"LEFT JOIN (SELECT family, hi, lo, org, org_ord FROM {owners_view} "
+            f"WHERE family = {fam} AND plen = {plen}) {a} "
+            f"ON t.`{family}` = {a}.family AND (t.`{hi}` & {_bigint(mhi)}) = {a}.hi "
+            f"AND (t.`{lo}` & {_bigint(mlo)}) = {a}.lo"
         )
-        work = work.join(F.broadcast(sub), cond, "left")
-        picks.append(i)
     if rule == "longest":
         # Lengths are sorted longest first, so the first hit is the owner.
-        org = F.coalesce(*[F.col(f"_o{i}") for i in picks])
-        ordv = F.coalesce(*[F.col(f"_r{i}") for i in picks])
+        org = "coalesce(" + ", ".join(f"{a}.org" for a in aliases) + ")"
+        ordv = "coalesce(" + ", ".join(f"{a}.org_ord" for a in aliases) + ")"
+        if len(aliases) == 1:
+            org, ordv = f"{aliases[0]}.org", f"{aliases[0]}.org_ord"
+        select = f"{org} AS `{out}`, {ordv} AS `{out}_ord`"
     else:
-        cands = [
-            F.when(F.col(f"_o{i}").isNotNull(), F.struct(F.col(f"_r{i}").alias("r"), F.col(f"_o{i}").alias("o")))
-            for i in picks
-        ]
-        best = cands[0] if len(cands) == 1 else F.least(*cands)
-        org, ordv = best["o"], best["r"]
-    tmp = [f"_{p}{i}" for i in picks for p in ("f", "h", "l", "o", "r")]
-    return work.withColumn(out, org).withColumn(out + "_ord", ordv).drop(*tmp)
+        cands = [f"CASE WHEN {a}.org IS NOT NULL THEN named_struct('r', {a}.org_ord, 'o', {a}.org) END" for a in aliases]
+        best = cands[0] if len(cands) == 1 else "least(" + ", ".join(cands) + ")"
+        select = f"({best}).o AS `{out}`, ({best}).r AS `{out}_ord`"
+    sql = (
+        f"SELECT /*+ BROADCAST({', '.join(aliases)}) */ t.*, {select} FROM {rows_view} t "
+        + " ".join(joins)
+    )
+    return spark.sql(sql)
 
 
 def _attribute_shuffle(df, owners, lengths, rule, family, hi, lo, out):
