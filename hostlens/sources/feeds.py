@@ -60,9 +60,21 @@ def glob_regex(pattern: str) -> str:
     return "^" + "".join(out) + "$"
 
 
+def glob_prefix(pattern: str) -> str:
+    """The literal text of a glob before its first wildcard."""
+    return re.split(r"[*?\[]", pattern, maxsplit=1)[0]
+
+
 def lines_of(feed_lines: DataFrame, path_glob: str) -> DataFrame:
-    """Lines of the feed files whose name matches ``path_glob``."""
-    return feed_lines.filter(F.col("src_file").rlike(glob_regex(path_glob)))
+    """Lines of the feed files whose name matches ``path_glob``.
+
+    The glob's literal prefix is also given as a ``startswith`` filter, which
+    Parquet scans push down, so row groups of other feeds are skipped."""
+    cond = F.col("src_file").rlike(glob_regex(path_glob))
+    prefix = glob_prefix(path_glob)
+    if prefix:
+        cond = F.col("src_file").startswith(prefix) & cond
+    return feed_lines.filter(cond)
 
 
 def _records(lines: DataFrame, cands: Column, timestamp: Column, domain: Column | None = None, pad: bool = False) -> DataFrame:

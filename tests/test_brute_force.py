@@ -213,3 +213,120 @@ def test_dns_extraction(spark, folder):
     pairs = dom.extract_domain_ip_pairs(read_table(spark, folder, "dns_lines"), rules_df)
     got = Counter((r["line_id"], r["domain"], r["ip"]) for r in pairs.collect())
     assert got == want and want
+
+
+def unpad(s):
+    s = s.strip()
+    if re.fullmatch(r"\d+\.\d+\.\d+\.\d+", s):
+        return ".".join(str(int(p)) for p in s.split("."))
+    return s
+
+
+def csv_row(line):
+    import csv
+
+    return next(csv.reader([line]), [])
+
+
+def list_cell(cell):
+    body = re.sub(r"^\[|\]$", "", cell.strip())
+    items = [re.sub(r"[\"']$", "", re.sub(r"^[uU]?[\"']", "", p)) for p in re.split(r"[,|\s]+", body)]
+    return [p for p in items if p]
+
+
+def header_reader(ip_names, time_names, domain_name=None):
+    def read(files):
+        out = Counter()
+        for (f, _), lines in files.items():
+            lines = sorted(lines)
+            head = [h.strip().lower() for h in csv_row(lines[0][2])] if lines and lines[0][0] == 1 else []
+            ip_i = next((head.index(n) for n in ip_names if n in head), None)
+            if ip_i is None:
+                continue
+            t_i = next((head.index(n) for n in time_names if n in head), None)
+            d_i = head.index(domain_name) if domain_name and domain_name in head else None
+            for n, line_id, line in lines[1:]:
+                row = csv_row(line)
+                ip = ip_ok(row[ip_i]) if ip_i < len(row) else None
+                if ip is None:
+                    continue
+                ts = iso(row[t_i]) if t_i is not None and t_i < len(row) else None
+                rec = (f, line_id, ip, ts)
+                if domain_name:
+                    d = re.sub(r"\.+$", "", row[d_i].strip()).lower() if d_i is not None and d_i < len(row) else ""
+                    rec = (f, line_id, d or None, ip, ts)
+                out[rec] += 1
+        return out
+
+    return read
+
+
+def apwg(files):
+    out = Counter()
+    for (f, _), lines in files.items():
+        for n, line_id, line in lines:
+            row = csv_row(line)
+            if len(row) < 4:
+                continue
+            ts = int(row[2].strip()) if re.fullmatch(r"[+-]?\d{1,18}", row[2].strip()) else None
+            for ip in {ip_ok(c) for c in list_cell(row[3])} - {None}:
+                out[(f, line_id, ip, ts)] += 1
+    return out
+
+
+def dshield(files):
+    out = Counter()
+    for (f, _), lines in files.items():
+        for n, line_id, line in lines:
+            t = line.strip()
+            first_field = line.split("\t")[0].strip()
+            if not t or t.startswith("#") or first_field.lower() == "source ip":
+                continue
+            ip = ip_ok(unpad(first_field))
+            if ip:
+                out[(f, line_id, ip, None)] += 1
+    return out
+
+
+def blocklist(files):
+    out = Counter()
+    for (f, _), lines in files.items():
+        for n, line_id, line in lines:
+            t = line.strip()
+            if not t or t.startswith("#") or t.startswith(";"):
+                continue
+            ip = ip_ok(unpad(t))
+            if ip:
+                out[(f, line_id, ip, None)] += 1
+    return out
+
+
+LINE_FEEDS = {
+    "apwg_csv_ip": ("feeds/apwg/", apwg, ("src_file", "line_id", "ip", "timestamp")),
+    "dshield_daily": ("feeds/dshield/", dshield, ("src_file", "line_id", "ip", "timestamp")),
+    "blocklist_de": ("feeds/blocklist/", blocklist, ("src_file", "line_id", "ip", "timestamp")),
+    "shadowserver_csv_ip": (
+        "feeds/shadowserver/",
+        header_reader(fd.SHADOWSERVER_IP_COLUMNS, fd.SHADOWSERVER_TIME_COLUMNS),
+        ("src_file", "line_id", "ip", "timestamp"),
+    ),
+    "phish_domains_csv": (
+        "feeds/phishdomains/",
+        header_reader(("ip",), ("first_seen",), "domain"),
+        ("src_file", "line_id", "domain", "ip", "timestamp"),
+    ),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LINE_FEEDS))
+def test_line_feed_readers(spark, data_dir, name):
+    prefix, brute, cols = LINE_FEEDS[name]
+    folder = f"{data_dir}/odd"
+    files = defaultdict(list)
+    sql = f"SELECT src_file, fetched_at, line_no, line_id, line FROM read_parquet('{folder}/feed_lines.parquet')"
+    for f, t, n, line_id, line in duckdb.sql(sql).fetchall():
+        if f.startswith(prefix) and "/" not in f[len(prefix):]:
+            files[(f, t)].append((n, line_id, line))
+    want = brute(files)
+    got = Counter(tuple(r) for r in fd.read_feed(read_table(spark, folder, "feed_lines"), name).select(*cols).collect())
+    assert got == want
