@@ -330,3 +330,113 @@ def test_line_feed_readers(spark, data_dir, name):
     want = brute(files)
     got = Counter(tuple(r) for r in fd.read_feed(read_table(spark, folder, "feed_lines"), name).select(*cols).collect())
     assert got == want
+
+
+NAME_ALIASES = ("organization", "org", "hoster", "name")
+RANGE_ALIASES = ("ranges", "cidrs", "prefixes", "prefix")
+
+
+def split_fields(line, pipe):
+    return line.split("|") if pipe else csv_row(line)
+
+
+def clean_org(raw):
+    t = raw.strip()
+    t = re.sub(r"^[\"']", "", t)
+    t = re.sub(r"[\"']$", "", t)
+    return t.strip() or None
+
+
+def provider_rows(lines):
+    """Rows of every provider file: (row_id, org, ranges)."""
+    by_file = defaultdict(list)
+    for row_id, f, line in lines:
+        if line.strip():
+            by_file[f].append((row_id, line))
+    out = []
+    for f, rows in by_file.items():
+        rows.sort()
+        first = rows[0][1]
+        as_pipe = [x.strip().lower() for x in first.split("|")]
+        as_comma = [x.strip().lower() for x in csv_row(first)]
+        in_pipe = any(a in as_pipe for a in NAME_ALIASES)
+        in_comma = any(a in as_comma for a in NAME_ALIASES)
+        header = in_pipe or in_comma
+        if in_pipe and in_comma:
+            pipe = first.count("|") >= first.count(",")
+        elif header:
+            pipe = in_pipe
+        else:
+            pipe = "|" in first
+        if header:
+            head = [x.strip().lower() for x in split_fields(first, pipe)]
+            name_i = next(head.index(a) for a in NAME_ALIASES if a in head)
+            range_i = next(head.index(a) for a in RANGE_ALIASES if a in head)
+            rows = rows[1:]
+        for row_id, line in rows:
+            fields = split_fields(line, pipe)
+            if header:
+                raw = fields[name_i] if name_i < len(fields) else None
+                ranges = fields[range_i].strip() if range_i < len(fields) else None
+            else:
+                raw = fields[0]
+                ranges = fields[-1].strip() if len(fields) >= 2 else None
+            org = clean_org(raw) if raw is not None else None
+            if org:
+                out.append((row_id, org, ranges))
+    return out
+
+
+def parse_prefix(entry):
+    if "%" in entry or entry.count("/") > 1:
+        return None
+    addr, _, length = entry.partition("/")
+    if ip_ok(addr) is None:
+        return None
+    if length and not re.fullmatch(r"\d{1,3}", length):
+        mask = ip_ok(length)
+        if mask is None or ":" in mask:
+            return None
+        bits = int(ipaddress.IPv4Address(mask))
+        ones = bin(bits).count("1")
+        if bits != ((1 << 32) - 1) ^ ((1 << (32 - ones)) - 1):
+            return None
+        length = str(ones)
+    try:
+        return ipaddress.ip_network(f"{ip_ok(addr)}/{length}" if length else ip_ok(addr), strict=False)
+    except ValueError:
+        return None
+
+
+def test_providers_and_attribution(spark, folder):
+    from hostlens.operators import prefixes as pre
+    from hostlens.plans.scorecard import Scorecard
+
+    sql = f"SELECT row_id, src_file, line FROM read_parquet('{folder}/provider_lines.parquet')"
+    rows = provider_rows(duckdb.sql(sql).fetchall())
+    first_row, last = {}, {}
+    for row_id, org, ranges in sorted(rows):
+        first_row.setdefault(org, row_id)
+        nets = [parse_prefix(e) for e in list_cell(ranges or "")]
+        last[org] = (row_id, [n for n in nets if n is not None])
+    card = Scorecard.from_folder(spark, folder)
+    got = {r["org"]: (r["org_ord"], r["last_row_id"], r["cidrs"]) for r in pre.providers_last_row(card.provider_rows).collect()}
+    want = {org: (first_row[org], rid, [str(n) for n in nets]) for org, (rid, nets) in last.items()}
+    assert got == want
+
+    index = defaultdict(list)
+    for org, (_, nets) in last.items():
+        for n in nets:
+            if n.version == 4:
+                index[(n.prefixlen, int(n.network_address))].append((first_row[org], org))
+
+    def owner(ip):
+        v = int(ipaddress.IPv4Address(ip))
+        for plen in range(32, -1, -1):
+            key = (plen, v & (((1 << 32) - 1) ^ ((1 << (32 - plen)) - 1)))
+            if key in index:
+                return max(index[key])[1]
+        return "UNKNOWN"
+
+    triplets = card.triplets.select("ip", "org").collect()
+    assert triplets and all(r["org"] == owner(r["ip"]) for r in triplets)
