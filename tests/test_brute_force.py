@@ -440,3 +440,48 @@ def test_providers_and_attribution(spark, folder):
 
     triplets = card.triplets.select("ip", "org").collect()
     assert triplets and all(r["org"] == owner(r["ip"]) for r in triplets)
+
+
+def test_abuse_counts(spark, folder):
+    from hostlens.plans.scorecard import Scorecard
+
+    sql = f"SELECT row_id, src_file, line FROM read_parquet('{folder}/provider_lines.parquet')"
+    rows = provider_rows(duckdb.sql(sql).fetchall())
+    first_row, last = {}, {}
+    for row_id, org, ranges in sorted(rows):
+        first_row.setdefault(org, row_id)
+        last[org] = [n for n in (parse_prefix(e) for e in list_cell(ranges or "")) if n is not None]
+    ordered = sorted(last, key=lambda o: first_row[o])
+
+    def first_owner(ip):
+        a = ipaddress.ip_address(ip)
+        return next((o for o in ordered if any(n.version == a.version and a in n for n in last[o])), None)
+
+    card = Scorecard.from_folder(spark, folder)
+    listings = {(r["source"], r["ip"]) for r in card.hits.select("source", "ip").collect()}
+    owners = {ip: first_owner(ip) for ip in {ip for _, ip in listings}}
+    per = defaultdict(set)
+    for source, ip in listings:
+        if owners[ip]:
+            per[(owners[ip], source)].add(ip)
+    names = card.feed_names
+    want = {}
+    for (org, source), ips in per.items():
+        want.setdefault(org, dict.fromkeys(names, 0))[source] = len(ips)
+    got = {r["org"]: {n: r[f"{n}_ips"] for n in names} for r in card.ip_counts.collect()}
+    assert got == want
+
+    seen = defaultdict(set)
+    for (org, _), ips in per.items():
+        seen[org] |= ips
+    domains_on = defaultdict(set)
+    for r in card.pairs.select("ip", "domain").collect():
+        domains_on[r["ip"]].add(r["domain"])
+    totals = {r["org"]: r["ipcount_seen"] for r in card.totals.collect()}
+    assert totals == {org: len(ips) for org, ips in seen.items()}
+    shared = {r["org"]: (r["ipcount_shared"], r["domaincount_shared"]) for r in card.shared.collect()}
+    want_shared = {}
+    for org, ips in seen.items():
+        hot = [ip for ip in ips if len(domains_on.get(ip, ())) >= 2]
+        want_shared[org] = (len(hot), len(set().union(*[domains_on[ip] for ip in hot])) if hot else 0)
+    assert shared == want_shared
