@@ -24,7 +24,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostlens.functions.addresses import parse_ips_of, strip_ws
+from hostlens.functions.addresses import parse_ips_of, reuse, strip_ws
 from hostlens.functions.text import csv_fields, json_integer, json_string, list_items
 from hostlens.functions.times import integer_epoch, iso_epoch_seconds
 from hostlens.plans.sizing import broadcast_if_small
@@ -77,6 +77,11 @@ def lines_of(feed_lines: DataFrame, path_glob: str) -> DataFrame:
     return feed_lines.filter(cond)
 
 
+def _line_fields() -> Column:
+    """CSV fields of the ``line`` column (built once per JVM)."""
+    return reuse(("csv_fields", "line"), lambda: csv_fields(F.col("line"), ","))
+
+
 def _records(lines: DataFrame, cands: Column, timestamp: Column, domain: Column | None = None, pad: bool = False) -> DataFrame:
     return lines.select(
         F.lit(None).cast("string").alias("source"),
@@ -140,8 +145,7 @@ def apwg_records(lines: DataFrame) -> DataFrame:
 
     The address list is kept as raw candidates; validation happens once for
     all feeds in :func:`record_addresses`."""
-    f = csv_fields(F.col("line"), ",")
-    ok = lines.withColumn("_f", f).filter(F.size("_f") >= 4)
+    ok = lines.withColumn("_f", _line_fields()).filter(F.size("_f") >= 4)
     return _records(ok, list_items(F.get(F.col("_f"), 3)), integer_epoch(F.get(F.col("_f"), 2)))
 
 
@@ -167,7 +171,7 @@ def _header_files(lines: DataFrame) -> DataFrame:
     """Per delivered file, its first line's fields trimmed and lowercased."""
     hdr = lines.filter(F.col("line_no") == 1).select(
         *FILE_KEYS,
-        F.transform(csv_fields(F.col("line"), ","), lambda h: F.lower(strip_ws(h))).alias("_hdr"),
+        F.transform(_line_fields(), lambda h: F.lower(strip_ws(h))).alias("_hdr"),
     )
     return broadcast_if_small(hdr, "feed file headers")
 
@@ -184,7 +188,7 @@ def _csv_with_header(lines: DataFrame, ip_names, time_names, domain_name: str |
     data = data.withColumn("_t_i", _first_index(F.col("_hdr"), time_names))
     if domain_name:
         data = data.withColumn("_d_i", _first_index(F.col("_hdr"), [domain_name]))
-    data = data.filter(F.col("_ip_i").isNotNull()).withColumn("_f", csv_fields(F.col("line"), ","))
+    data = data.filter(F.col("_ip_i").isNotNull()).withColumn("_f", _line_fields())
     ip = strip_ws(F.get(F.col("_f"), F.col("_ip_i")))
     ts = F.when(F.col("_t_i").isNotNull(), iso_epoch_seconds(F.get(F.col("_f"), F.col("_t_i"))))
     domain = None
@@ -258,7 +262,12 @@ def flatten_json_dumps(lines: DataFrame, own_fields) -> DataFrame:
     modes = broadcast_if_small(modes, "json feed files")
     tagged = prepared.join(modes, list(FILE_KEYS))
     by_line = tagged.filter(~F.col("_doc")).select(
-        *FILE_KEYS, "line_id", "line_no", F.posexplode(_flatten_text(F.col("_t"), own_fields)).alias("idx", "record")
+        *FILE_KEYS,
+        "line_id",
+        "line_no",
+        F.posexplode(reuse(("flatten", "_t", tuple(own_fields)), lambda: _flatten_text(F.col("_t"), own_fields))).alias(
+            "idx", "record"
+        ),
     )
     # A pretty-printed document has to be read whole: its lines are joined in order.
     docs = (
@@ -290,8 +299,8 @@ def _json_records(lines: DataFrame, own_fields, cands_of, ts_of, keep=None) -> D
         "line_id",
         (F.col("line_no") * 1_000_000 + F.col("idx")).alias("record_no"),
         F.lit(None).cast("string").alias("domain"),
-        cands_of(F.col("_v")).alias("cands"),
-        ts_of(F.col("_v")).cast("bigint").alias("timestamp"),
+        reuse(("cands", cands_of.__qualname__), lambda: cands_of(F.col("_v"))).alias("cands"),
+        reuse(("ts", ts_of.__qualname__), lambda: ts_of(F.col("_v"))).cast("bigint").alias("timestamp"),
         F.lit(False).alias("pad"),
     )
 
@@ -508,7 +517,7 @@ def apwg_address_lists(feed_lines: DataFrame, path: str | None = None) -> DataFr
     """``line_id, rank, ip``: the distinct valid addresses of each APWG
     line's address-list cell, sorted as text and ranked from 1."""
     lines = lines_of(feed_lines, path or _REGISTRY["apwg_csv_ip"].default_path)
-    ok = lines.withColumn("_f", csv_fields(F.col("line"), ",")).filter(F.size("_f") >= 4)
+    ok = lines.withColumn("_f", _line_fields()).filter(F.size("_f") >= 4)
     listed = with_ip_list(ok, F.get(F.col("_f"), 3), "_ips")
     return listed.select("line_id", F.posexplode("_ips").alias("pos", "ip")).select(
         "line_id", (F.col("pos") + 1).cast("int").alias("rank"), "ip"
