@@ -127,9 +127,13 @@ def _attribute_broadcast(df, owners, lengths, rule, family, hi, lo, out):
     analysed once."""
     spark = df.sparkSession
     tag = uuid.uuid4().hex[:12]
-    rows_view, owners_view = f"hostlens_rows_{tag}", f"hostlens_owners_{tag}"
-    df.createOrReplaceTempView(rows_view)
-    owners.createOrReplaceTempView(owners_view)
+    # Global views: the rows and the owner table may come from different
+    # sessions of one application (a stream's micro-batches run in a clone).
+    db = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
+    rows_name, owners_name = f"hostlens_rows_{tag}", f"hostlens_owners_{tag}"
+    df.createOrReplaceGlobalTempView(rows_name)
+    owners.createOrReplaceGlobalTempView(owners_name)
+    rows_view, owners_view = f"{db}.{rows_name}", f"{db}.{owners_name}"
     joins, aliases = [], []
     for i, (fam, plen) in enumerate(lengths):
         mhi, mlo = masks(fam, plen)
@@ -156,7 +160,11 @@ def _attribute_broadcast(df, owners, lengths, rule, family, hi, lo, out):
         f"SELECT /*+ BROADCAST({', '.join(aliases)}) */ t.*, {select} FROM {rows_view} t "
         + " ".join(joins)
     )
-    return spark.sql(sql)
+    out = spark.sql(sql)
+    # The statement is analysed, so its plan no longer needs the names.
+    spark.catalog.dropGlobalTempView(rows_name)
+    spark.catalog.dropGlobalTempView(owners_name)
+    return out
 
 
 def _attribute_shuffle(df, owners, lengths, rule, family, hi, lo, out):
