@@ -106,7 +106,7 @@ def classify_dns_lines(dns_lines: DataFrame, rules: DataFrame) -> DataFrame:
     """Every DNS line with its extraction outcome.
 
     Columns: ``line_id, src_file, line, loaded_at, time_last, domain, ips,
-    reason``
+    reason``; ``line`` is kept for rejected lines only
     where ``ips`` is the array of valid IPv4 addresses in rdata order
     (repeats kept) and ``reason`` is the first failing check (``error``,
     ``no_fqdn``, ``bad_domain``, ``no_ips``) or null for a line that yields
@@ -140,15 +140,17 @@ def classify_dns_lines(dns_lines: DataFrame, rules: DataFrame) -> DataFrame:
         .when(~reg_ok, F.lit("bad_domain"))
         .when(F.size(F.col("ips")) == 0, F.lit("no_ips"))
     )
-    return with_dom.withColumn("ips", ips).select(
+    # Only rejected lines keep their raw text (for the quarantine table), so
+    # saving this step does not write the whole input a second time.
+    return with_dom.withColumn("ips", ips).withColumn("reason", reason).select(
         "line_id",
         "src_file",
-        "line",
+        F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
         "loaded_at",
         "time_last",
         F.col("reg").alias("domain"),
         "ips",
-        reason.alias("reason"),
+        "reason",
     )
 
 
