@@ -115,7 +115,7 @@ class Scorecard:
 
     @cached_property
     def rules(self) -> DataFrame:
-        return read_suffix_rules(self.suffix_lines)
+        return self.stage("suffix_rules", read_suffix_rules(self.suffix_lines))
 
     @cached_property
     def classified(self) -> DataFrame:
