@@ -140,3 +140,86 @@ def test_quantiles_are_values_near_exact_rank(card):
             k = max(1, math.ceil(q * n))
             lo, hi = max(1, k - max(1, int(0.01 * n))), min(n, k + max(1, int(0.01 * n)))
             assert got[org][col] in vals[lo - 1:hi]
+
+
+def test_per_org_domain_aggregates(card):
+    from hostlens.operators import metrics as met
+
+    rows = card.triplets.select("src_file", "line_id", "pos", "domain", "ip", "org", "time_last").collect()
+    doms, occ, owner = defaultdict(set), defaultdict(int), {}
+    for r in sorted(rows, key=lambda r: (r["src_file"], r["line_id"], r["pos"])):
+        doms[r["org"]].add(r["domain"])
+        occ[r["org"]] += 1
+        owner.setdefault(r["domain"], r["org"])
+    got = {r["org"]: (r["domains"], r["occurrences"]) for r in met.distinct_domains(card.triplets).collect()}
+    assert got == {o: (len(doms[o]), occ[o]) for o in occ}
+    approx = {r["org"]: (r["domains"], r["occurrences"]) for r in met.approx_distinct_domains(card.triplets).collect()}
+    for o, (d, n) in approx.items():
+        assert n == occ[o] and d <= n and abs(d - len(doms[o])) <= 0.05 * len(doms[o])
+
+    blocks = defaultdict(lambda: (set(), set(), 0))
+    for r in rows:
+        if r["org"] == "UNKNOWN":
+            b = ".".join(r["ip"].split(".")[:3]) + ".0/24"
+            ips, ds, n = blocks[b]
+            blocks[b] = (ips | {r["ip"]}, ds | {r["domain"]}, n + 1)
+    got = {r["block"]: (r["ips"], r["domains"], r["pairs"]) for r in an.unowned_address_blocks(card.triplets).collect()}
+    assert got == {b: (len(i), len(d), n) for b, (i, d, n) in blocks.items()}
+
+    first = {}
+    for r in rows:
+        if r["time_last"] is not None:
+            k = (r["domain"], r["org"])
+            first[k] = min(first.get(k, r["time_last"]), r["time_last"])
+    per = defaultdict(list)
+    for (d, o), t in first.items():
+        per[d].append((t, o))
+    want = {d: [o for _, o in sorted(v)] for d, v in per.items() if len(v) >= 2}
+    got = {r["domain"]: r["orgs"] for r in an.domain_hosting_changes(card.triplets).collect()}
+    assert got == want
+
+
+def test_feed_analyses(card, spark):
+    import datetime as dt
+
+    from hostlens.operators import reports as rep
+
+    hits = card.hits.select("source", "ip", "family", "timestamp").collect()
+    owner = {(r["source"], r["ip"]): r["org"] for r in card.owned.collect()}
+    daily = defaultdict(set)
+    for r in hits:
+        o = owner.get((r["source"], r["ip"]))
+        if o and r["timestamp"] is not None:
+            daily[(o, r["source"], dt.date(1970, 1, 1) + dt.timedelta(days=r["timestamp"] // 86400))].add(r["ip"])
+    got = {(r["org"], r["source"], r["day"]): r["ips"] for r in an.daily_feed_hits(rep.owned_hits(card.hits, card.owned)).collect()}
+    assert got == {k: len(v) for k, v in daily.items()}
+
+    owned_v4 = defaultdict(int)
+    for r in card.union.collect():
+        owned_v4[r["org"]] = sum(2 ** (32 - int(c.split("/")[1])) for c in r["cidrs"] if ":" not in c)
+    listed = defaultdict(set)
+    for (source, ip), o in owner.items():
+        if ":" not in ip:
+            listed[(o, source)].add(ip)
+    want = {(o, s): (len(v), owned_v4[o]) for (o, s), v in listed.items() if owned_v4.get(o)}
+    got = {(r["org"], r["source"]): (r["listed"], r["owned"]) for r in an.provider_abuse_rate(card.owned, card.union).collect()}
+    assert got == want
+
+    counts = card.ip_counts.collect()
+    top = an.top_abused_providers(card.ip_counts, card.feed_names, 20).collect()
+    for n in card.feed_names:
+        ranked = sorted(((-r[f"{n}_ips"], r["org"]) for r in counts if r[f"{n}_ips"] > 0))[:20]
+        assert [(r["rank"], r["org"]) for r in sorted(top, key=lambda r: r["rank"]) if r["source"] == n] == [
+            (i + 1, o) for i, (_, o) in enumerate(ranked)
+        ]
+
+
+def test_country_capacity(card):
+    meta = pre.provider_metadata(card.provider_rows).collect()
+    want = defaultdict(lambda: [0, 0])
+    for r in meta:
+        for c, v in (r["country_hist"] or {}).items():
+            want[c][0] += v or 0
+            want[c][1] += 1
+    got = {r["country"]: [r["addresses"], r["orgs"]] for r in an.org_country_capacity(pre.provider_metadata(card.provider_rows)).collect()}
+    assert got == dict(want) and got
