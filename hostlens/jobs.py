@@ -32,8 +32,8 @@ from hostlens.sources.stage import read_stage_pairs as _read_stage_pairs
 from hostlens.sources.suffixes import read_suffix_rules as _read_suffix_rules
 from hostlens.sources.tables import read_table
 
-# The run configuration shipped with the original tool: every org with at
-# least one domain occurrence is reported.
+# The standard run reports every org with at least one domain occurrence
+# (the library's own default threshold is 100).
 SHIPPED_THRESHOLD = 1
 
 
