@@ -4,7 +4,7 @@ versions and against invariants between steps."""
 from __future__ import annotations
 
 import ipaddress
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -223,3 +223,52 @@ def test_country_capacity(card):
             want[c][1] += 1
     got = {r["country"]: [r["addresses"], r["orgs"]] for r in an.org_country_capacity(pre.provider_metadata(card.provider_rows)).collect()}
     assert got == dict(want) and got
+
+
+def _last_row_networks(card):
+    rows = pre.attribution_prefixes(card.provider_rows).select("org", "org_ord", "cidr").collect()
+    nets = defaultdict(list)
+    ords = {}
+    for r in rows:
+        nets[r["org"]].append(ipaddress.ip_network(r["cidr"]))
+        ords[r["org"]] = r["org_ord"]
+    return nets, ords
+
+
+def test_hotspots_and_disagreements(card):
+    nets, ords = _last_row_networks(card)
+    by_order = sorted(nets, key=lambda o: ords[o])
+
+    def first_owner(a):
+        return next((o for o in by_order if any(n.version == a.version and a in n for n in nets[o])), None)
+
+    def longest_owner(a):
+        cands = [(n.prefixlen, ords[o], o) for o in nets for n in nets[o] if n.version == a.version and a in n]
+        return max(cands)[2] if cands else None
+
+    listed = {r["ip"] for r in card.hits.select("ip").distinct().collect()}
+    placed = defaultdict(set)
+    for ip in listed:
+        a = ipaddress.ip_address(ip)
+        o = first_owner(a)
+        if o:
+            best = max((n for n in nets[o] if n.version == a.version and a in n), key=lambda n: n.prefixlen)
+            placed[(o, str(best))].add(ip)
+    addrs = card.hits.select("ip", "family", "hi", "lo").distinct()
+    owned = card.attribute_words(addrs, "first").filter(F.col("org").isNotNull())
+    got = {(r["org"], r["cidr"]): (r["listed"], r["density"]) for r in an.prefix_abuse_hotspots(owned, card.prefixes).collect()}
+    want = {k: (len(v), len(v) / ipaddress.ip_network(k[1]).num_addresses) for k, v in placed.items()}
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) <= 1e-12 * max(1.0, want[k][1]) for k in want)
+
+    pairs = Counter(r["ip"] for r in card.pairs.select("ip").collect())
+    expect = {}
+    for ip, n in pairs.items():
+        a = ipaddress.ip_address(ip)
+        d, f = longest_owner(a) or "UNKNOWN", first_owner(a) or "UNKNOWN"
+        if d != f:
+            expect[ip] = (d, f, n)
+    per_ip = an.address_pair_counts(card.pairs)
+    both = card.attribute_ips(card.attribute_ips(per_ip, "longest", out="dns_org"), "first", out="feed_org")
+    got = {r["ip"]: (r["dns_org"], r["feed_org"], r["pairs"]) for r in an.attribution_disagreements(both).collect()}
+    assert got == expect and expect
