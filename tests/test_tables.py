@@ -272,3 +272,28 @@ def test_hotspots_and_disagreements(card):
     both = card.attribute_ips(card.attribute_ips(per_ip, "longest", out="dns_org"), "first", out="feed_org")
     got = {r["ip"]: (r["dns_org"], r["feed_org"], r["pairs"]) for r in an.attribution_disagreements(both).collect()}
     assert got == expect and expect
+
+
+def test_capacity_exact_sums(card, spark):
+    from decimal import Decimal
+
+    from hostlens.operators import metrics as met
+
+    orgs = card.orgs.collect()
+    for include_ipv6 in (False, True):
+        got = {r["Organization"]: r for r in met.address_capacity(card.orgs, include_ipv6).collect()}
+        for r in orgs:
+            seen = []
+            for c in r["cidrs"]:
+                if (include_ipv6 or ":" not in c) and c not in seen:
+                    seen.append(c)
+            total = sum(ipaddress.ip_network(c).num_addresses for c in seen)
+            g = got[r["Organization"]]
+            assert g["cidrs"] == seen and g["cidr_count"] == len(seen)
+            if include_ipv6:
+                want = Decimal(total) if total < 10**38 else None
+                assert g["total_ips"] == want
+            else:
+                assert g["total_ips"] == total
+            dens = 0.0 if not total or (include_ipv6 and total >= 10**38) else r["domaincount"] / total
+            assert g["avg_domains_per_ip"] == pytest.approx(dens, rel=1e-12)
