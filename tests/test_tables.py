@@ -297,3 +297,28 @@ def test_capacity_exact_sums(card, spark):
                 assert g["total_ips"] == total
             dens = 0.0 if not total or (include_ipv6 and total >= 10**38) else r["domaincount"] / total
             assert g["avg_domains_per_ip"] == pytest.approx(dens, rel=1e-12)
+
+
+def test_domain_owner_map_first_triplet_wins(spark, data_dir):
+    from hostlens import jobs
+
+    folder = f"{data_dir}/sf0.001"
+    card = Scorecard.from_folder(spark, folder, threshold=1)
+    want = {}
+    for r in sorted(card.triplets.collect(), key=lambda r: (r["src_file"], r["line_id"], r["pos"])):
+        want.setdefault(r["domain"], r["org"])
+    got = {r["domain"]: r["org"] for r in jobs.domain_owner_map(spark, folder).collect()}
+    assert got == want and want
+
+
+def test_feed_lines_are_used_or_quarantined(card):
+    from hostlens.sources import feeds as fd
+
+    q = fd.quarantine_feed_lines(card.feed_lines, card.feed_entries).collect()
+    quarantined = {(r["source"], r["line_id"]) for r in q}
+    used = {(r["source"], r["line_id"]) for r in card.hits.select("source", "line_id").distinct().collect()}
+    assert not quarantined & used
+    assert {r["reason"] for r in q} <= {"no_record", "no_valid_address"}
+    for r in q:
+        t = r["line"].strip()
+        assert t and not t.startswith(("#", ";", "//"))
