@@ -199,11 +199,15 @@ class Scorecard:
     def domain_feeds(self) -> list[str]:
         return fd.domain_feeds(self.feed_entries)
 
+    @cached_property
+    def feed_records_table(self) -> DataFrame:
+        """Every configured feed's records before address validation."""
+        return self.stage("feed_records", fd.feed_records(self.feed_lines, self.feed_entries))
+
     @cached_property
     def hits(self) -> DataFrame:
         """One row per feed record and distinct valid address."""
-        records = self.stage("feed_records", fd.feed_records(self.feed_lines, self.feed_entries))
-        return self.stage("feed_hits", fd.record_addresses(records))
+        return self.stage("feed_hits", fd.record_addresses(self.feed_records_table))
 
     @cached_property
     def owned(self) -> DataFrame:
