@@ -192,3 +192,16 @@ def test_flattened_json_positions(spark):
     got = [(r["position"], r["record"]) for r in fd.json_feed_records(lines).orderBy("position").collect()]
     assert [p for p, _ in got] == [0, 1, 2]
     assert [F for _, F in got] == ['{"value":"1"}', '{"value":"2"}', '{"value":"3"}']
+
+
+def test_event_time_positions_restart_per_delivery(spark):
+    import datetime as dt
+
+    from builders import T0
+
+    first = feed_table(spark, {("apwg_csv_ip", "feeds/apwg/a.csv.gz"): "d,u,1704067200,10.0.0.1\nd,u,bad,junk\nd,u,5,10.0.0.2"})
+    again = feed_table(spark, {("apwg_csv_ip", "feeds/apwg/a.csv.gz"): "d,u,7,10.0.0.3"}, fetched=T0 + dt.timedelta(days=1), first_id=100)
+    entries = fd.configured_feeds(config_table(spark, [("apwg_csv_ip", "feeds/apwg/*.csv.gz", False)]))
+    recs = fd.record_positions(fd.feed_records(first.unionByName(again), entries))
+    got = sorted((r["record_no"], r["timestamp"]) for r in recs.collect())
+    assert got == [(1, 7), (1, 1704067200), (2, None), (3, 5)]
