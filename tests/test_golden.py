@@ -144,3 +144,15 @@ def test_feed_and_dns_owners_differ(card):
     assert owned[("apwg_csv_ip", "10.0.1.5")] == "Alder"
     dns = {r["ip"]: r["org"] for r in card.triplets.collect()}
     assert dns["10.0.1.5"] == "Birch"
+
+
+def test_resume_reads_saved_steps(card, spark):
+    # A second run on the same work folder with resume gets empty DNS lines;
+    # it can only reproduce the report by reading the saved steps.
+    saved = [tuple(r) for r in card.merged.collect()]
+    empty = card.dns_lines.limit(0)
+    again = Scorecard(
+        empty, card.provider_lines, card.feed_lines, card.feed_config, card.suffix_lines,
+        threshold=1, work_dir=card.work_dir, resume=True,
+    )
+    assert [tuple(r) for r in again.merged.collect()] == saved
