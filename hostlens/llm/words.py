@@ -78,11 +78,12 @@ class Words:
     ``first[r]:first[r + 1]`` are the words of row ``r``. A null text has none.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = False, inside: np.ndarray = ~_SEPARATOR):
+        """lower: fold A-Z. inside: for each of the 256 bytes, whether it belongs to a word."""
         self.data, self.offsets = text_data(column)
         if lower:
             self.data = _LOWER[self.data]
-        inside = ~_SEPARATOR[self.data]
+        inside = inside[self.data]
         starts, ends = inside.copy(), inside.copy()
         starts[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
@@ -99,9 +100,10 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def hashes(self) -> np.ndarray:
-        """One 64-bit hash per word."""
-        return span_hashes(_BYTE_VALUE[self.data], self.starts, self.ends)
+    def hashes(self, longest: int | None = None) -> np.ndarray:
+        """One 64-bit hash per word, or of its first ``longest`` bytes."""
+        ends = self.ends if longest is None else np.minimum(self.starts + longest, self.ends)
+        return span_hashes(_BYTE_VALUE[self.data], self.starts, ends)
 
     def rows(self) -> np.ndarray:
         """The row of every word."""
