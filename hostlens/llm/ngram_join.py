@@ -8,11 +8,11 @@ in prefix trees of bounded size.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostlens.llm.rarity import rarest_first, token_counts
@@ -25,6 +25,8 @@ WORDS = 5
 PERCENT = 75
 TREE_SETS = 512
 """Sets in one prefix tree."""
+MAP = 1024
+"""Classes of the count maps that rule out most pairs before whole sets are moved."""
 PROBES = 4096
 """Sets that are looked up in a tree by one task."""
 
@@ -74,30 +76,45 @@ def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERC
     counts = token_counts(documents, lambda part: ngram_hashes(part.column("text"), size)[0])
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            hashes, rows, sizes = ngram_sets(part.column("text"), size)
+            keys = _fingerprints(hashes, rows, part.num_rows)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sizes), pa.array(keys)], ["doc_id", "n_shingles", "key"])
+
+    def rare_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             hashes, rows, sizes = ngram_sets(part.column("text"), size)
             order = rarest_first(hashes, rows, counts)
             place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
             rare = order[place <= (sizes - (percent * sizes + 99) // 100)[rows]]
-            keys = _fingerprints(hashes, rows, part.num_rows)
-            arrays = [part.column("doc_id"), pa.array(sizes), pa.array(keys), _lists(hashes[rare], np.bincount(rows[rare], minlength=part.num_rows))]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "n_shingles", "key", "rare"])
+            keys = _fingerprints(hashes, rows, part.num_rows)[rows[rare]]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[rare].view(np.int64)), pa.array(keys)], ["ngram", "key"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    described = documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, key long, rare array<long>")
+    described = documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, key long")
     described = save_and_reload(described, f"{folder}/described")
 
-    # Equal sets are one set from here on.
-    classes = described.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("rare").alias("rare"))
-    entries = classes.select("key", F.explode("rare").alias("ngram"))
-    leaders = entries.groupBy("ngram").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader < last")
-    members = entries.join(leaders, "ngram").select("leader", "key").distinct()
+    # Equal sets share a key and are one set from here on.
+    entries = documents.select("text").mapInArrow(rare_ngrams, "ngram long, key long")
+    sharing = Window.partitionBy("ngram")
+    members = (
+        entries.select("key", F.min("key").over(sharing).alias("leader"), F.max("key").over(sharing).alias("last"))
+        .where("leader < last")
+        .select("leader", "key")
+        .distinct()
+    )
     members = save_and_reload(members, f"{folder}/members")
-    sets = save_and_reload(_sets_of(documents, members.select("key").distinct(), size), f"{folder}/sets")
+    maps = save_and_reload(_of_keys(documents, members.select("key"), size, _count_maps, "binary"), f"{folder}/maps")
+
+    near = save_and_reload(_maybe_similar(members, maps, percent), f"{folder}/near")
+    sets = _of_keys(documents, near.where("near").select(F.explode(F.array("leader", "key")).alias("key")), size, _lists, "array<long>")
+    linked = _compare_with_leader(near.where("near"), save_and_reload(sets, f"{folder}/leader-sets"), percent)
+    compared = near.select("leader", "key").join(linked.withColumn("linked", F.lit(True)), ["leader", "key"], "left")
+    compared = save_and_reload(compared.withColumn("linked", F.coalesce("linked", F.lit(False))), f"{folder}/compared")
 
-    compared = save_and_reload(_compare_with_leader(members, sets, percent), f"{folder}/compared")
-    links = compared.where("linked").select("leader", "key")
-    links = links.unionByName(_compare_rest(compared, sets, percent).toDF("leader", "key"))
+    rest = save_and_reload(_worth_comparing(_dealt(compared), maps, percent), f"{folder}/rest")
+    sets = save_and_reload(_of_keys(documents, rest.select("key"), size, _lists, "array<long>"), f"{folder}/sets")
+    links = compared.where("linked").select("leader", "key").unionByName(_compare_rest(rest, sets, percent).toDF("leader", "key"))
     groups = connected_components(links)
 
     first = described.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"))
@@ -111,45 +128,80 @@ def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERC
     )
 
 
-def _sets_of(documents: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """Columns key, ngrams for the wanted keys, computed from the texts again."""
+def _count_maps(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """How many n-grams of each set fall into each of ``MAP`` classes, at most 255."""
+    n = len(sizes)
+    counts = np.bincount(np.repeat(np.arange(n), sizes) * MAP + (hashes & np.uint64(MAP - 1)).astype(np.int64), minlength=n * MAP)
+    return pa.array([row.tobytes() for row in np.minimum(counts, 255).astype(np.uint8).reshape(n, MAP)], pa.binary())
+
+
+def _of_keys(
+    documents: DataFrame, wanted: DataFrame, size: int, build: Callable[[np.ndarray, np.ndarray], pa.Array], kind: str
+) -> DataFrame:
+    """Columns key, value for the wanted keys, where ``build`` makes the values from the sets of the texts."""
 
-    def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             hashes, rows, sizes = ngram_sets(part.column("text"), size)
             keys = _fingerprints(hashes, rows, part.num_rows)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), _lists(hashes, sizes)], ["key", "ngrams"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys), build(hashes, sizes)], ["key", "value"])
 
-    every = documents.select("text").where("text is not null").mapInArrow(build, "key long, ngrams array<long>")
-    return every.join(broadcast_if_small(wanted, "near-duplicate candidates"), "key", "left_semi").dropDuplicates(["key"])
+    every = documents.select("text").where("text is not null").mapInArrow(compute, f"key long, value {kind}")
+    return every.join(broadcast_if_small(wanted.distinct(), "near-duplicate candidates"), "key", "left_semi").dropDuplicates(["key"])
 
 
-def _compare_with_leader(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``members`` with the column linked: whether the set is similar to its leader's."""
+def _with_leader(members: DataFrame, values: DataFrame) -> DataFrame:
+    return members.join(values, "key").join(values.toDF("leader", "leader_value"), "leader").select("leader", "key", "value", "leader_value")
+
+
+def _maybe_similar(members: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """``members`` with the column near: whether the count maps allow the set to be similar to its leader's."""
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            near = []
+            for own, other in zip(part.column("value").to_pylist(), part.column("leader_value").to_pylist(), strict=True):
+                near.append(bool(_allowed(np.frombuffer(own, np.uint8), np.frombuffer(other, np.uint8), percent)))
+            yield pa.RecordBatch.from_arrays([part.column("leader"), part.column("key"), pa.array(near, pa.bool_())], ["leader", "key", "near"])
+
+    return _with_leader(members, maps).mapInArrow(compare, "leader long, key long, near boolean")
+
+
+def _allowed(maps: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these count maps can be similar: they share at most the smaller count of each class."""
+    total = maps.sum(-1, dtype=np.int64) + other.sum(-1, dtype=np.int64)
+    shared = np.minimum(maps, other).sum(-1, dtype=np.int64)
+    return ((100 + percent) * shared >= percent * total) | (maps.max(-1) == 255) | (other.max(-1) == 255)
+
+
+def _compare_with_leader(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are similar."""
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
             linked = []
-            for own, other in zip(part.column("ngrams"), part.column("leader_ngrams"), strict=True):
+            for own, other in zip(part.column("value"), part.column("leader_value"), strict=True):
                 own, other = own.values.to_numpy(), other.values.to_numpy()
                 shared = len(np.intersect1d(own, other, assume_unique=True))
                 linked.append(100 * shared >= percent * (len(own) + len(other) - shared))
-            yield pa.RecordBatch.from_arrays([part.column("leader"), part.column("key"), pa.array(linked, pa.bool_())], ["leader", "key", "linked"])
+            yield part.select(["leader", "key"]).filter(pa.array(linked, pa.bool_()))
+
+    return _with_leader(pairs.select("leader", "key"), sets).mapInArrow(compare, "leader long, key long")
+
 
-    leader_sets = sets.select(F.col("key").alias("leader"), F.col("ngrams").alias("leader_ngrams"))
-    return members.join(sets, "key").join(leader_sets, "leader").mapInArrow(compare, "leader long, key long, linked boolean")
+_PLACE = ["leader", "tree", "share"]
 
 
-def _compare_rest(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of the sets that are not similar to their leader with all others of that leader.
+def _dealt(compared: DataFrame) -> DataFrame:
+    """The sets that are not similar to their leader, and all others of that leader to compare them with.
 
-    They are dealt into trees of about ``TREE_SETS``, and the sets to look up
-    into shares of about ``PROBES``, so that no task grows with a group. Only
-    links that join groups not yet joined in the task are returned.
+    The former are dealt into trees of about ``TREE_SETS``, the latter (probes)
+    into shares of about ``PROBES``, so that no task grows with a group.
     """
     loose = ~F.col("linked")
     plan = (
-        compared.groupBy("leader")
+        compared.where("key != leader")
+        .groupBy("leader")
         .agg(F.ceil(F.count_if(loose) / TREE_SETS).alias("trees"), F.ceil(F.count("*") / PROBES).alias("shares"))
         .where("trees > 0")
     )
@@ -161,6 +213,46 @@ def _compare_rest(compared: DataFrame, sets: DataFrame, percent: int) -> DataFra
     tree, share = F.pmod(F.hash("key"), F.col("trees")).cast("int"), F.pmod(F.xxhash64("key"), F.col("shares")).cast("int")
     stored = rows.where(loose).select("leader", tree.alias("tree"), spread("shares", "share"), "key", F.lit(False).alias("probe"))
     probes = rows.select("leader", spread("trees", "tree"), share.alias("share"), "key", F.lit(True).alias("probe"))
+    return stored.unionByName(probes)
+
+
+def _by_place(rows: DataFrame, values: DataFrame) -> DataFrame:
+    """Rows with their values, those of one place together and its stored sets before its probes."""
+    joined = rows.join(values, "key").select(*_PLACE, "key", "probe", "value")
+    return joined.repartition(*_PLACE).sortWithinPartitions(*_PLACE, "probe")
+
+
+def _worth_comparing(dealt: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """The rows whose count maps allow a similar set on the other side of their place."""
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, keys, held, stored, met = None, [], [], None, set()
+        for part in batches:
+            out = []
+            for *place, key, probe, value in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                if place != at:
+                    at, keys, held, stored, met = place, [], [], None, set()
+                if not probe:
+                    keys.append(key)
+                    held.append(np.frombuffer(value, np.uint8))
+                    continue
+                stored = np.stack(held) if stored is None else stored
+                near = _allowed(stored, np.frombuffer(value, np.uint8), percent)
+                partners = [keys[k] for k in np.flatnonzero(near).tolist() if keys[k] != key]
+                if partners:
+                    out.append((*place, key, True))
+                for partner in partners:
+                    if partner not in met:
+                        met.add(partner)
+                        out.append((*place, partner, False))
+            kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in out], t) for k, t in enumerate(kinds)], [*_PLACE, "key", "probe"])
+
+    return _by_place(dealt, maps).mapInArrow(search, "leader long, tree int, share int, key long, probe boolean")
+
+
+def _compare_rest(rest: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the stored sets and the probes of each place; only those that join groups not yet joined there."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, keys, held, found, group = None, [], [], None, {}
@@ -173,7 +265,7 @@ def _compare_rest(compared: DataFrame, sets: DataFrame, percent: int) -> DataFra
         for part in batches:
             links = []
             columns = [part.column(k).to_pylist() for k in range(5)]
-            for *place, key, probe, ngrams in zip(*columns, part.column("ngrams"), strict=True):
+            for *place, key, probe, ngrams in zip(*columns, part.column("value"), strict=True):
                 if place != at:
                     at, keys, held, found, group = place, [], [], None, {}
                 ngrams = ngrams.values.to_numpy().view(np.uint64)
@@ -189,9 +281,7 @@ def _compare_rest(compared: DataFrame, sets: DataFrame, percent: int) -> DataFra
                         links.append((keys[k], key))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    place = ["leader", "tree", "share"]
-    dealt = stored.unionByName(probes).join(sets, "key").select(*place, "key", "probe", "ngrams")
-    return dealt.repartition(*place).sortWithinPartitions(*place, "probe").mapInArrow(search, "a long, b long")
+    return _by_place(rest, sets).mapInArrow(search, "a long, b long")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
