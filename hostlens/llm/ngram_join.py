@@ -99,15 +99,15 @@ def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERC
     sharing = Window.partitionBy("ngram")
     members = (
         entries.select("key", F.min("key").over(sharing).alias("leader"), F.max("key").over(sharing).alias("last"))
-        .where("leader < last")
+        .where("leader < last and leader != key")
         .select("leader", "key")
         .distinct()
     )
     members = save_and_reload(members, f"{folder}/members")
-    maps = save_and_reload(_of_keys(documents, members.select("key"), size, _count_maps, "binary"), f"{folder}/maps")
+    maps = save_and_reload(_of_keys(documents, _ends(members), size, _count_maps, "binary"), f"{folder}/maps")
 
     near = save_and_reload(_maybe_similar(members, maps, percent), f"{folder}/near")
-    sets = _of_keys(documents, near.where("near").select(F.explode(F.array("leader", "key")).alias("key")), size, _lists, "array<long>")
+    sets = _of_keys(documents, _ends(near.where("near")), size, _lists, "array<long>")
     linked = _compare_with_leader(near.where("near"), save_and_reload(sets, f"{folder}/leader-sets"), percent)
     compared = near.select("leader", "key").join(linked.withColumn("linked", F.lit(True)), ["leader", "key"], "left")
     compared = save_and_reload(compared.withColumn("linked", F.coalesce("linked", F.lit(False))), f"{folder}/compared")
@@ -150,6 +150,10 @@ def _of_keys(
     return every.join(broadcast_if_small(wanted.distinct(), "near-duplicate candidates"), "key", "left_semi").dropDuplicates(["key"])
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("leader", "key")).alias("key"))
+
+
 def _with_leader(members: DataFrame, values: DataFrame) -> DataFrame:
     return members.join(values, "key").join(values.toDF("leader", "leader_value"), "leader").select("leader", "key", "value", "leader_value")
 
@@ -200,12 +204,11 @@ def _dealt(compared: DataFrame) -> DataFrame:
     """
     loose = ~F.col("linked")
     plan = (
-        compared.where("key != leader")
-        .groupBy("leader")
+        compared.groupBy("leader")
         .agg(F.ceil(F.count_if(loose) / TREE_SETS).alias("trees"), F.ceil(F.count("*") / PROBES).alias("shares"))
         .where("trees > 0")
     )
-    rows = compared.where("key != leader").join(plan, "leader")
+    rows = compared.join(plan, "leader")
 
     def spread(count: str, name: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(count).cast("int") - 1)).alias(name)
