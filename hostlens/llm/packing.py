@@ -84,13 +84,13 @@ def tokenize(documents: DataFrame, vocabulary: str, context: int = CONTEXT) -> D
         encoding = _encoding(ranks)
         end = encoding.max_token_value + 1
         for part in text_slices(batches, "text"):
-            texts = [encoding.encode_ordinary(text or "") + [end] for text in part.column("text").to_pylist()]
-            sizes = np.array([len(x) for x in texts])
+            texts = [encoding.encode_to_numpy(text or "") for text in part.column("text").to_pylist()]
+            sizes = np.array([len(x) + 1 for x in texts])
             pieces = -(-sizes // context)
             row = np.repeat(np.arange(len(texts)), pieces)
             number = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             ends = np.minimum((number + 1) * context, sizes[row]) + np.repeat(np.cumsum(sizes) - sizes, pieces)
-            flat = np.fromiter((t for x in texts for t in x), np.int32, int(sizes.sum()))
+            flat = np.concatenate([x for text in texts for x in (text, [end])]).astype(np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(np.append(0, ends).astype(np.int32)), pa.array(flat))
             arrays = [part.column("doc_id").take(pa.array(row)), pa.array(number.astype(np.int32)), tokens]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "part", "tokens"])
