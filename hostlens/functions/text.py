@@ -52,12 +52,12 @@ def csv_fields(line: Column, sep: str = ",") -> Column:
     s = "\\|" if sep == "|" else sep
     # Every field is matched together with the separator before it (the line
     # gets one in front), so an empty first field cannot swallow the next one.
-    pattern = rf'{s}("(?:[^"]|"")*"|[^{s}]*)'
+    pattern = rf'{s}("(?:[^"]|"")*+"|[^{s}]*)'
     raw = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), 1)
     return F.transform(
         raw,
         lambda f: F.when(
-            f.rlike(r'^"(?:[^"]|"")*"$'),
+            f.rlike(r'^"(?:[^"]|"")*+"$'),
             F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"'),
         ).otherwise(f),
     )
