@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hostlens.llm.rarity import rarest_first, token_counts
@@ -111,16 +111,20 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     # Equal sets are one set from here on, which stands where its first line stands.
     place = F.struct("doc_id", "line")
     classes = described.groupBy("key", "size", "map0", "map1").agg(F.min(place).alias("first"), F.first("rare").alias("rare"))
-    entries = classes.select("key", "size", "map0", "map1", F.posexplode("rare").alias("at", "word"))
-    pairs = save_and_reload(_candidates(entries, percent), f"{folder}/pairs")
-    similar = _verified(documents, pairs, percent)
-
-    first = described.groupBy("key").agg(F.min(place).alias("first"))
-    ends = similar.unionByName(similar.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    ends = ends.join(first.select(F.col("key").alias("a"), F.col("first").alias("own")), "a")
-    ends = ends.join(first.select(F.col("key").alias("b"), F.col("first").alias("other")), "b")
-    late = ends.where("other < own").select(F.col("a").alias("key")).distinct()
-    verdict = first.join(late.withColumn("late", F.lit(True)), "key", "left")
+    classes = save_and_reload(classes, f"{folder}/classes")
+    entries = classes.select("first", "key", "size", "map0", "map1", F.posexplode("rare").alias("at", "word"))
+
+    # Most near copies are settled against the first line that shares a rare word, so no group is paired up in full.
+    own = [F.col(c).alias(f"{c}_b") for c in entries.columns]
+    sharing = Window.partitionBy("word")
+    leader = F.min(F.struct(*[F.col(c).alias(f"{c}_a") for c in entries.columns if c != "word"])).over(sharing)
+    led = entries.select(*own, leader.alias("leader")).select("*", "leader.*").where(_close(percent))
+    settled = save_and_reload(_late(documents, led, percent), f"{folder}/settled")
+    rest = entries.join(broadcast_if_small(settled, "settled lines"), "key", "left_anti").select(own)
+    earlier = entries.select([F.col(c).alias(f"{c}_a") for c in entries.columns])
+    late = settled.unionByName(_late(documents, earlier.join(rest, (F.col("word_a") == F.col("word_b")) & _close(percent)), percent))
+
+    verdict = described.groupBy("key").agg(F.min(place).alias("first")).join(late.withColumn("late", F.lit(True)), "key", "left")
     return (
         described.select("doc_id", "line", "key")
         .join(verdict, "key")
@@ -129,23 +133,22 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
-def _candidates(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of keys a < b that share a rare word and pass the length, position and bit-map filters."""
-    a, b = (entries.select([F.col(c).alias(f"{c}_{side}") for c in entries.columns]) for side in "ab")
+def _late(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Keys ``key_b`` of the pairs that are similar to the earlier line ``key_a``."""
+    pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    pairs = save_and_reload(pairs, run_folder(documents.sparkSession, "line-pairs"))
+    return _verified(documents, pairs, percent).select(F.col("b").alias("key")).distinct()
+
+
+def _close(percent: int) -> Column:
+    """Whether a stands before b and the length, position and bit-map filters let the two be similar."""
     needed = f"({percent} * (size_a + size_b))"  # overlap * (100 + percent) has to reach this
     flipped = "(bit_count(map0_a ^ map0_b) + bit_count(map1_a ^ map1_b))"
-    return (
-        a.join(
-            b,
-            F.expr(
-                f"""word_a = word_b AND key_a < key_b
-                AND 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)
-                AND {100 + percent} * (1 + least(at_a, at_b) + least(size_a - at_a, size_b - at_b) - 1) >= {needed}
-                AND {100 + percent} * (size_a + size_b - {flipped}) >= 2 * {needed}"""
-            ),
-        )
-        .select(F.col("key_a").alias("a"), F.col("key_b").alias("b"))
-        .distinct()
+    return F.expr(
+        f"""first_a < first_b
+        AND 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)
+        AND {100 + percent} * (least(at_a, at_b) + least(size_a - at_a, size_b - at_b)) >= {needed}
+        AND {100 + percent} * (size_a + size_b - {flipped}) >= 2 * {needed}"""
     )
 
 
