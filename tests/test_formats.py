@@ -6,6 +6,7 @@ import pytest
 from builders import config_table, dns_table, feed_table, provider_table, suffix_table
 from pyspark.sql import functions as F
 
+from hostlens.functions.text import csv_fields
 from hostlens.operators import domains as dom
 from hostlens.operators import prefixes as pre
 from hostlens.sources import feeds as fd
@@ -205,3 +206,10 @@ def test_event_time_positions_restart_per_delivery(spark):
     recs = fd.record_positions(fd.feed_records(first.unionByName(again), entries))
     got = sorted((r["record_no"], r["timestamp"]) for r in recs.collect())
     assert got == [(1, 7), (1, 1704067200), (2, None), (3, 5)]
+
+
+def test_quoted_field_of_a_megabyte(spark):
+    row = spark.range(1).select(F.concat(F.lit('a,"'), F.repeat(F.lit('x""'), 350_000), F.lit('",b')).alias("line"))
+    fields = row.select(csv_fields(F.col("line")).alias("f")).select("f")
+    first = fields.select(F.size("f"), F.length(F.col("f")[1]), F.col("f")[2]).first()
+    assert tuple(first) == (3, 700_000, "b")
