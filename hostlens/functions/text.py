@@ -63,18 +63,23 @@ def csv_fields(line: Column, sep: str = ",") -> Column:
     )
 
 
-def list_items(c) -> Column:
+def list_items(c, separators: str = r"[,|\s]+") -> Column:
     """Items of a list-like cell: JSON or Python list, or text separated by
-    commas, spaces or pipes.  Quotes and ``u''`` prefixes are stripped; empty
-    items are dropped; order is kept."""
+    commas, spaces or pipes (or by what the pattern ``separators`` matches).
+    Quotes and ``u''`` prefixes are stripped; empty items are dropped; order is
+    kept."""
     body = F.regexp_replace(strip_ws(c), r"^\[|\]$", "")
-    parts = F.split(body, r"[,|\s]+")
-    items = F.transform(
-        parts, lambda p: F.regexp_replace(F.regexp_replace(p, r"^[uU]?[\"']", ""), r"[\"']$", "")
-    )
+    parts = F.split(body, separators)
+    items = F.transform(parts, lambda p: F.regexp_replace(p, r"^\s*(?:[uU]?[\"'])?\s*|\s*[\"']?\s*$", ""))
     return F.filter(items, lambda p: p != "")
 
 
+def integer(c) -> Column:
+    """The value of an integer text (optionally signed), null for other texts and beyond 64 bits."""
+    t = strip_ws(c)
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+
+
 def json_type(v: Column) -> Column:
     """Top-level type of a variant value: OBJECT, ARRAY, STRING, BIGINT, ...,
     or null when the value is missing."""
@@ -104,5 +109,5 @@ def json_integer(v: Column, path: str) -> Column:
     s = F.try_variant_get(x, "$", "string")
     return (
         F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(x, "$", "bigint"))
-        .when((t == "STRING") & strip_ws(s).rlike(r"^[+-]?[0-9]{1,18}$"), strip_ws(s).cast("bigint"))
+        .when(t == "STRING", integer(s))
     )

@@ -20,8 +20,11 @@ def iso_epoch_seconds(c) -> Column:
 
     A space may replace ``T``; fractions of a second are dropped; a zone
     offset (``Z``, ``+02:00``, ``+0200``, ``+02``) is honoured and no zone means
-    UTC, whatever the session time zone."""
-    t = strip_ws(c)
+    UTC, whatever the session time zone.  The basic form without hyphens and
+    colons (``20240101T120000Z``) means the same."""
+    t = F.regexp_replace(strip_ws(c), r"^([0-9]{4})([0-9]{2})([0-9]{2})(?=T|$)", "$1-$2-$3")
+    t = F.regexp_replace(t, r"^(.{10}T[0-9]{2})([0-9]{2})([0-9]{2})", "$1:$2:$3")
+    t = F.regexp_replace(t, r"^(.{10}T[0-9]{2})([0-9]{2})", "$1:$2")
     date = F.regexp_extract(t, ISO_PATTERN, 1)
     hh = F.regexp_extract(t, ISO_PATTERN, 2)
     mi = F.regexp_extract(t, ISO_PATTERN, 3)
@@ -44,9 +47,3 @@ def iso_epoch_seconds(c) -> Column:
     )
     ts = F.try_to_timestamp(local, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
     return F.when(t.rlike(ISO_PATTERN), F.unix_seconds(ts) - offset_s.cast("bigint"))
-
-
-def integer_epoch(c) -> Column:
-    """An integer text (optionally signed) as epoch seconds, else null."""
-    t = strip_ws(c)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.cast("bigint"))

@@ -1,72 +1,29 @@
 """Shared-hosting clusters: connected components of the domain-address graph.
 
 Nodes are distinct domains and addresses; each distinct (domain, address)
-pair is an edge.  Every domain starts labelled with itself; each round an
-address takes the smallest label among its domains and each domain the
-smallest label among its addresses.  At the fixed point every domain carries
-the smallest domain of its component.
-
-Each round is two equi-joins and two ``min`` aggregates (partial
-aggregation keeps a popular address or domain to one row per task before
-the shuffle).  Labels are saved after every round, so the plan of round
-``n`` never contains the rounds before it and a lost executor only costs the
-current round.
+pair is an edge.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostlens.operators.components import connected_components
 from hostlens.plans.sizing import save_and_reload
 
-log = logging.getLogger("hostlens")
-
-
-def _spread(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One propagation round: domain labels -> address labels -> domain labels."""
-    ip_label = edges.join(labels, "domain").groupBy("ip").agg(F.min("label").alias("label"))
-    from_ips = edges.join(ip_label, "ip").groupBy("domain").agg(F.min("label").alias("new"))
-    return labels.join(from_ips, "domain", "left").select(
-        "domain", F.least(F.col("label"), F.coalesce("new", F.col("label"))).alias("label"), "label_prev"
-    )
-
-
-def connected_domains(edges: DataFrame, work_dir: str, max_rounds: int = 1000) -> DataFrame:
-    """``domain, label`` at the fixed point of min-label propagation.
-
-    ``edges`` holds distinct ``domain, ip`` pairs.  Stops when no label
-    changes; ``max_rounds`` only guards against a non-terminating input and
-    raises instead of returning a partial result."""
-    labels = save_and_reload(
-        edges.select("domain").distinct().select("domain", F.col("domain").alias("label")), f"{work_dir}/labels-0"
-    )
-    for n in range(1, max_rounds + 1):
-        step = _spread(edges, labels.withColumn("label_prev", F.col("label")))
-        step = save_and_reload(step, f"{work_dir}/labels-{n}")
-        changed = step.filter(F.col("label") != F.col("label_prev")).limit(1).count()
-        labels = step.select("domain", "label")
-        if changed == 0:
-            log.info("clusters converged after %d rounds", n)
-            return labels
-    raise RuntimeError(f"cluster labels did not converge in {max_rounds} rounds")
-
 
 def hosting_clusters(pairs: DataFrame, work_dir: str) -> DataFrame:
     """Per distinct domain: its cluster (smallest domain of its component)
     and the numbers of domains and addresses in that cluster."""
-    edges = save_and_reload(pairs.select("domain", "ip").distinct(), f"{work_dir}/edges")
-    labels = connected_domains(edges, work_dir)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_domains"))
-    ips = (
-        edges.join(labels, "domain")
-        .select("label", "ip")
-        .distinct()
-        .groupBy("label")
-        .agg(F.count(F.lit(1)).cast("bigint").alias("cluster_ips"))
-    )
-    return labels.join(sizes, "label").join(ips, "label").select(
-        "domain", F.col("label").alias("cluster"), "cluster_domains", "cluster_ips"
+    # The slash, which no domain has, tells addresses from domains.
+    edges = pairs.select("domain", F.concat(F.lit("/"), "ip").alias("address"))
+    nodes = save_and_reload(connected_components(edges), f"{work_dir}/nodes")
+    is_ip = F.col("node").startswith("/")
+    clusters = nodes.groupBy("component").agg(
+        F.min(F.when(~is_ip, F.col("node"))).alias("cluster"),
+        F.count_if(~is_ip).alias("cluster_domains"),
+        F.count_if(is_ip).alias("cluster_ips"),
     )
+    found = nodes.where(~is_ip).join(clusters, "component")
+    return found.select(F.col("node").alias("domain"), "cluster", "cluster_domains", "cluster_ips")

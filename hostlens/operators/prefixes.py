@@ -7,29 +7,34 @@ capacity uses the union of prefixes over *all* its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions.addresses import parse_cidr_of, parse_cidrs_of, prefix_size_decimal
-from hostlens.functions.text import list_items
+from hostlens.functions.text import integer, list_items
 from hostlens.sources.providers import read_provider_ranges, split_provider_lines
 
 PREFIX_COLUMNS = ("org", "org_ord", "cidr", "family", "plen", "hi", "lo")
 
 
+def _range_items() -> Column:
+    """Entries of the ranges cell. In free text, brackets, semicolons and full stops end an entry too."""
+    return list_items(F.regexp_replace(F.coalesce("ranges", F.lit("")), r"[();<>]|\.(?=\s|$)", " "))
+
+
 def _entries(rows: DataFrame) -> DataFrame:
     """Every candidate entry of each row's ranges cell, parsed."""
     return rows.select(
         "row_id",
         "org",
-        F.posexplode(list_items(F.coalesce(F.col("ranges"), F.lit("")))).alias("item_no", "entry"),
+        F.posexplode(_range_items()).alias("item_no", "entry"),
     ).withColumn("p", parse_cidr_of("entry"))
 
 
 def with_prefix_list(rows: DataFrame) -> DataFrame:
     """Add ``prefixes``: the valid parsed entries of ``ranges`` in cell order
     (repeats kept), as an array of ``struct<cidr, family, plen, hi, lo>``."""
-    items = rows.withColumn("_items", list_items(F.coalesce(F.col("ranges"), F.lit(""))))
+    items = rows.withColumn("_items", _range_items())
     parsed = items.withColumn("_parsed", parse_cidrs_of("_items"))
     return parsed.withColumn("prefixes", F.filter("_parsed", lambda p: p.isNotNull())).drop("_items", "_parsed")
 
@@ -105,11 +110,10 @@ def provider_metadata(provider_rows: DataFrame) -> DataFrame:
     """Per org (last row): integer ``size``, ``country_hist`` map and the
     number of valid prefixes on that row (repeats included)."""
     d = providers_last_row_detail(provider_rows)
-    size_txt = F.col("size")
     hist = F.from_json(F.col("country_hist"), "map<string,bigint>")
     return d.select(
         "org",
-        F.when(size_txt.rlike(r"^[+-]?[0-9]{1,18}$"), size_txt.cast("bigint")).alias("size"),
+        integer("size").alias("size"),
         F.coalesce(
             F.when(F.coalesce(F.col("country_hist"), F.lit("")) != "", hist),
             F.create_map().cast("map<string,bigint>"),

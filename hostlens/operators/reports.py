@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.operators.attribution import attribute
+from hostlens.plans.sizing import broadcast_if_small
 
 CAPACITY_COLUMNS = ("domaincount", "cidr_count", "total_ips", "avg_domains_per_ip", "cidrs")
 TOTAL_COLUMNS = ("domaincount_seen", "ipcount_seen", "ipcount_shared", "domaincount_shared")
@@ -82,9 +83,10 @@ def shared_hosting_counts(pairs: DataFrame, owned: DataFrame, min_domains: int =
     addresses host at least ``min_domains`` distinct DNS domains, and the
     distinct domains on those shared addresses.
 
-    Pairs are reduced to distinct ``(ip, domain)`` before grouping by
-    address, so a popular address costs one row per domain, not per pair."""
-    dom_ip = pairs.select("ip", "domain").distinct()
+    Only pairs of listed addresses are shuffled, reduced to distinct
+    ``(ip, domain)`` first, so a popular address costs one row per domain."""
+    listed = broadcast_if_small(owned.select("ip").distinct(), "listed addresses")
+    dom_ip = pairs.select("ip", "domain").join(listed, "ip", "left_semi").distinct()
     shared = dom_ip.groupBy("ip").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_domains).select("ip")
     org_ips = owned.select("org", "ip").distinct()
     shared_org = org_ips.join(shared, "ip")

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from hostlens.operators import metrics as met
 from hostlens.operators import prefixes as pre
 from hostlens.operators import reports as rep
 from hostlens.operators.attribution import UNKNOWN, Owners, attribute, prepare_owners
-from hostlens.plans.sizing import run_folder, save_and_reload
+from hostlens.plans.sizing import is_saved, run_folder, save_and_reload
 from hostlens.sources import feeds as fd
 from hostlens.sources.providers import read_provider_ranges
 from hostlens.sources.stage import read_stage_pairs
@@ -81,15 +80,14 @@ class Scorecard:
         """Save a step's output under the work folder and continue from the
         saved copy, so later steps never re-derive it.
 
-        With ``resume`` a step whose output was already saved in the work
-        folder (by an earlier, possibly interrupted run) is read back instead
-        of recomputed, so a run can restart at any step."""
-        path = f"{self.work_dir}/{name}"
-        if self.resume:
-            try:
-                return self.dns_lines.sparkSession.read.parquet(path)
-            except AnalysisException:
-                pass
+        With ``resume`` a step that an earlier run with the same settings saved
+        completely in the work folder is read back instead of recomputed, so a
+        run can restart at any step."""
+        settings = f"threshold-{self.threshold}-ipv6-{self.include_ipv6}-shared-{self.min_domains}".lower()
+        path = f"{self.work_dir}/{settings}/{name}"
+        spark = self.dns_lines.sparkSession
+        if self.resume and is_saved(spark, path):
+            return spark.read.parquet(path)
         return save_and_reload(df, path)
 
     def write_outputs(self, folder: str) -> DataFrame:

@@ -52,10 +52,12 @@ def spread(df: DataFrame) -> DataFrame:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must name shared storage.  Only when it is
-    unset (local runs and tests) is a fresh local folder created and set."""
+    On a cluster this setting must name shared storage, and a session without
+    it is an error.  Only a local session gets a fresh local folder instead."""
     sc = spark.sparkContext
     d = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
+    if not d and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not d:
         d = tempfile.mkdtemp(prefix="hostlens-ckpt-")
         sc.setCheckpointDir(d)
@@ -68,6 +70,12 @@ def run_folder(spark: SparkSession, label: str = "run") -> str:
     return f"{checkpoint_dir(spark)}/hostlens-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` completely: Spark adds the marker file last."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def save_and_reload(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` (replacing it whole) and return a
     DataFrame reading it back.

@@ -10,8 +10,8 @@ record and distinct valid address.
 
 Line-oriented formats are parsed line by line in a narrow projection.
 JSON dumps are flattened to one row per object (:func:`flatten_json_dumps`);
-only a file whose first line is not complete JSON (a pretty-printed
-document) is assembled into one text, which is unavoidable for such a file.
+only a document that spans lines is assembled into one text, which is
+unavoidable for such a file.
 """
 
 from __future__ import annotations
@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens.functions.addresses import parse_ips_of, reuse, strip_ws
-from hostlens.functions.text import csv_fields, json_integer, json_string, list_items
-from hostlens.functions.times import integer_epoch, iso_epoch_seconds
+from hostlens.functions.text import csv_fields, integer, json_integer, json_string, list_items
+from hostlens.functions.times import iso_epoch_seconds
 from hostlens.plans.sizing import broadcast_if_small
 
 log = logging.getLogger("hostlens")
@@ -48,16 +48,18 @@ SHADOWSERVER_TIME_COLUMNS = ("timestamp", "time", "first_seen", "firstseen")
 
 
 def glob_regex(pattern: str) -> str:
-    """Anchored regex for a path glob where ``*`` and ``?`` do not cross ``/``."""
-    out = []
-    for ch in pattern:
-        if ch == "*":
-            out.append("[^/]*")
-        elif ch == "?":
-            out.append("[^/]")
+    """Anchored regex for a path glob where ``*``, ``?`` and ``[...]`` do not cross ``/``.
+
+    A path without wildcards names a file, or a folder whose files it stands for."""
+    out, wild = "", {"*": "[^/]*", "?": "[^/]"}
+    for part in re.split(r"(\[[^\]/]+\]|[*?])", pattern):
+        if part in wild:
+            out += wild[part]
+        elif re.fullmatch(r"\[[^\]/]+\]", part):
+            out += re.sub(r"^\[!", "[^", part)
         else:
-            out.append(re.escape(ch))
-    return "^" + "".join(out) + "$"
+            out += re.escape(part)
+    return f"^{out}$" if re.search(r"[*?\[]", pattern) else f"^{out.rstrip('/')}(?:/[^/]+)?$"
 
 
 def glob_prefix(pattern: str) -> str:
@@ -135,7 +137,7 @@ def with_ip_list(df: DataFrame, cell: Column, out: str) -> DataFrame:
     """Add ``out``: the valid canonical addresses of an address-list cell
     (JSON list, Python list with ``u''`` items, or comma text), distinct and
     sorted as text."""
-    items = df.withColumn("_items", list_items(cell)).withColumn("_parsed", parse_ips_of("_items"))
+    items = df.withColumn("_items", list_items(cell, ",")).withColumn("_parsed", parse_ips_of("_items"))
     ips = F.transform(F.filter("_parsed", lambda a: a.isNotNull()), lambda a: a["ip"])
     return items.withColumn(out, F.array_sort(F.array_distinct(ips))).drop("_items", "_parsed")
 
@@ -146,7 +148,7 @@ def apwg_records(lines: DataFrame) -> DataFrame:
     The address list is kept as raw candidates; validation happens once for
     all feeds in :func:`record_addresses`."""
     ok = lines.withColumn("_f", _line_fields()).filter(F.size("_f") >= 4)
-    return _records(ok, list_items(F.get(F.col("_f"), 3)), integer_epoch(F.get(F.col("_f"), 2)))
+    return _records(ok, list_items(F.get(F.col("_f"), 3), ","), integer(F.get(F.col("_f"), 2)))
 
 
 def dshield_records(lines: DataFrame) -> DataFrame:
@@ -250,18 +252,25 @@ def flatten_json_dumps(lines: DataFrame, own_fields) -> DataFrame:
 
     Per line (trimmed, one trailing comma removed) an object is a record
     unless it is a wrapper; an array yields its object elements; scalars and
-    unparseable lines yield nothing.  A file whose first non-blank line is
-    not complete JSON is read as one document with the same rules.  Returns
+    unparseable lines yield nothing.  A file that is one document over several
+    lines is read as a whole with the same rules.  Returns
     ``src_file, fetched_at, line_id, line_no, idx, record`` where ``record``
     is compact JSON text and ``(line_no, idx)`` orders records in the file.
     """
     t = F.regexp_replace(strip_ws("line"), r",$", "")
     prepared = lines.select(*FILE_KEYS, "line_id", "line_no", "line", t.alias("_t")).filter(F.col("_t") != "")
-    firsts = prepared.groupBy(*FILE_KEYS).agg(F.min_by("_t", "line_no").alias("_first"))
-    modes = firsts.select(*FILE_KEYS, F.try_parse_json("_first").isNull().alias("_doc"))
-    modes = broadcast_if_small(modes, "json feed files")
-    tagged = prepared.join(modes, list(FILE_KEYS))
-    by_line = tagged.filter(~F.col("_doc")).select(
+    # Neither the first nor the last line of a document over several lines is complete JSON.
+    ends = prepared.groupBy(*FILE_KEYS).agg(F.min_by("_t", "line_no").alias("_first"), F.max_by("_t", "line_no").alias("_last"))
+    spanning = ends.filter(F.try_parse_json("_first").isNull() & F.try_parse_json("_last").isNull()).select(*FILE_KEYS)
+    in_order = F.array_sort(F.collect_list(F.struct("line_no", "line")))
+    docs = (
+        prepared.join(broadcast_if_small(spanning, "json documents"), list(FILE_KEYS), "left_semi")
+        .groupBy(*FILE_KEYS)
+        .agg(F.min("line_id").alias("line_id"), F.array_join(F.transform(in_order, lambda s: s["line"]), "\n").alias("_text"))
+        .filter(F.try_parse_json("_text").isNotNull())
+    )
+    whole = broadcast_if_small(docs.select(*FILE_KEYS), "json documents")
+    by_line = prepared.join(whole, list(FILE_KEYS), "left_anti").select(
         *FILE_KEYS,
         "line_id",
         "line_no",
@@ -269,24 +278,13 @@ def flatten_json_dumps(lines: DataFrame, own_fields) -> DataFrame:
             "idx", "record"
         ),
     )
-    # A pretty-printed document has to be read whole: its lines are joined in order.
-    docs = (
-        tagged.filter(F.col("_doc"))
-        .groupBy(*FILE_KEYS)
-        .agg(
-            F.min("line_id").alias("line_id"),
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"]), "\n"
-            ).alias("_text"),
-        )
-        .select(
-            *FILE_KEYS,
-            "line_id",
-            F.lit(1).cast("bigint").alias("line_no"),
-            F.posexplode(_flatten_text(strip_ws("_text"), own_fields)).alias("idx", "record"),
-        )
+    from_docs = docs.select(
+        *FILE_KEYS,
+        "line_id",
+        F.lit(1).cast("bigint").alias("line_no"),
+        F.posexplode(_flatten_text(strip_ws("_text"), own_fields)).alias("idx", "record"),
     )
-    return by_line.unionByName(docs)
+    return by_line.unionByName(from_docs)
 
 
 def _json_records(lines: DataFrame, own_fields, cands_of, ts_of, keep=None) -> DataFrame:
@@ -297,7 +295,7 @@ def _json_records(lines: DataFrame, own_fields, cands_of, ts_of, keep=None) -> D
         F.lit(None).cast("string").alias("source"),
         *FILE_KEYS,
         "line_id",
-        (F.col("line_no") * 1_000_000 + F.col("idx")).alias("record_no"),
+        (F.col("line_no") * (1 << 31) + F.col("idx")).alias("record_no"),
         F.lit(None).cast("string").alias("domain"),
         reuse(("cands", cands_of.__qualname__), lambda: cands_of(F.col("_v"))).alias("cands"),
         reuse(("ts", ts_of.__qualname__), lambda: ts_of(F.col("_v"))).cast("bigint").alias("timestamp"),
@@ -348,10 +346,10 @@ def spamhaus_records(lines: DataFrame) -> DataFrame:
 
 def strip_port(c: Column) -> Column:
     """``[v6]:port`` gives ``v6``; ``host:port`` (one colon) gives ``host``;
-    a bare IPv6 address stays whole."""
+    a bare IPv6 address stays whole.  Other text after a bracket gives an empty text."""
     t = strip_ws(c)
     return (
-        F.when(t.startswith("["), F.regexp_extract(t, r"^\[([^\]]*)\]", 1))
+        F.when(t.startswith("["), F.regexp_extract(t, r"^\[([^\]]*)\](?::[0-9]+)?$", 1))
         .when(t.rlike(r"^[^:]+:[0-9]*$"), F.substring_index(t, ":", 1))
         .otherwise(t)
     )

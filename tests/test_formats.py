@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from builders import config_table, dns_table, feed_table, provider_table, suffix_table
 from pyspark.sql import functions as F
 
-from hostlens.functions.text import csv_fields
+from hostlens.functions.text import csv_fields, integer
+from hostlens.functions.times import iso_epoch_seconds
 from hostlens.operators import domains as dom
 from hostlens.operators import prefixes as pre
+from hostlens.operators.clusters import hosting_clusters
+from hostlens.plans.sizing import is_saved, save_and_reload
 from hostlens.sources import feeds as fd
 from hostlens.sources.dns import read_passive_dns
 from hostlens.sources.providers import read_provider_ranges
@@ -213,3 +218,76 @@ def test_quoted_field_of_a_megabyte(spark):
     fields = row.select(csv_fields(F.col("line")).alias("f")).select("f")
     first = fields.select(F.size("f"), F.length(F.col("f")[1]), F.col("f")[2]).first()
     assert tuple(first) == (3, 700_000, "b")
+
+
+def _phishtank(spark, text):
+    return [ip for ip, _ in _feed(spark, "phishtank_json_ip", "feeds/phishtank/p.json", text)]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        '{"ip":"10.0.\n{"ip":"10.0.0.1"}\n{"ip":"10.0.0.2"}',  # cut off on purpose
+        '{"ip":"10.0.0.1"}\n{"ip":\n{"ip":"10.0.0.2"}',
+        '[\n{"ip":"10.0.0.1"},\n{"ip":"10.0.0.2"},\n]',
+        '[\n  {\n    "ip": "10.0.0.1"\n  },\n  {"ip": "10.0.0.2"}\n]',
+    ],
+)
+def test_json_files_keep_all_good_records(spark, text):
+    assert _phishtank(spark, text) == ["10.0.0.1", "10.0.0.2"]
+
+
+def test_address_lists_are_separated_by_commas_only(spark):
+    lines = "d,u,5,10.0.0.1 10.0.0.2\nd,u,5,\"[u'10.0.0.3', '10.0.0.4']\"\nd,u,5,\"10.0.0.5, 10.0.0.6\""
+    got = _feed(spark, "apwg_csv_ip", "feeds/apwg/a.csv.gz", lines)
+    assert [ip for ip, _ in got] == ["10.0.0.3", "10.0.0.4", "10.0.0.5", "10.0.0.6"]
+
+
+def test_threatfox_drops_text_after_a_bracketed_address(spark):
+    text = '[{"ioc_value":"[2001:db8::1]/evil"},{"ioc_value":"[2001:db8::2]:80"},{"ioc_value":"[2001:db8::3]"}]'
+    got = _feed(spark, "threatfox_json_ip", "feeds/threatfox/t.json", text)
+    assert [ip for ip, _ in got] == ["2001:db8::2", "2001:db8::3"]
+
+
+def test_prefixes_in_free_text(spark):
+    rows = spark.createDataFrame([(1, "a", "see 10.0.0.0/24; also (10.1.0.0/16).")], "row_id long, org string, ranges string")
+    assert [r["cidr"] for r in pre.explode_prefixes(rows).orderBy("position").collect()] == ["10.0.0.0/24", "10.1.0.0/16"]
+
+
+def test_times_and_integers_in_all_their_forms(spark):
+    times = ["20240101T000000Z", "20240101T0200+0200", "2024-01-01 00:00:00", "20240101", "yesterday"]
+    found = spark.createDataFrame([(t,) for t in times], "t string").select(iso_epoch_seconds("t")).collect()
+    assert [r[0] for r in found] == [1704067200] * 4 + [None]
+    numbers = [" 9223372036854775807 ", "-5", "9223372036854775808", "65536.0", ""]
+    found = spark.createDataFrame([(n,) for n in numbers], "n string").select(integer("n")).collect()
+    assert [r[0] for r in found] == [9223372036854775807, -5, None, None, None]
+
+
+@pytest.mark.parametrize(
+    ("path", "file", "matches"),
+    [
+        ("feeds/a/*.csv", "feeds/a/x.csv", True),
+        ("feeds/a/*.csv", "feeds/a/b/x.csv", False),
+        ("feeds/a/x[0-9].csv", "feeds/a/x7.csv", True),
+        ("feeds/a/x[!0-9].csv", "feeds/a/x7.csv", False),
+        ("feeds/a/", "feeds/a/x.csv", True),
+        ("feeds/a", "feeds/a/b/x.csv", False),
+        ("feeds/a/x.csv", "feeds/a/x.csv", True),
+    ],
+)
+def test_feed_paths(path, file, matches):
+    assert bool(re.search(fd.glob_regex(path), file)) == matches
+
+
+def test_clusters_follow_long_chains(spark, tmp_path):
+    chain = [(f"d{k:03}.com", f"10.0.0.{k + step}") for k in range(100) for step in (0, 1)]
+    pairs = spark.createDataFrame([*chain, ("z.org", "10.1.0.1")], "domain string, ip string")
+    found = {tuple(r)[1:] for r in hosting_clusters(pairs, str(tmp_path)).collect()}
+    assert found == {("d000.com", 100, 101), ("z.org", 1, 1)}
+
+
+def test_a_half_written_step_is_not_taken_for_a_saved_one(spark, tmp_path):
+    save_and_reload(spark.range(10), f"{tmp_path}/step")
+    assert is_saved(spark, f"{tmp_path}/step")
+    (tmp_path / "step" / "_SUCCESS").unlink()
+    assert not is_saved(spark, f"{tmp_path}/step")
