@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostlens.llm.rarity import rarest_first, token_counts
+from hostlens.llm.rarity import bucket, rarest_first, token_counts
 from hostlens.llm.words import Words, mix64, text_slices
 from hostlens.plans.sizing import broadcast_if_small, run_folder, save_and_reload
 
@@ -58,9 +58,11 @@ class Lines:
     def signatures(self) -> np.ndarray:
         """Two 64-bit maps per line in which each word flips one bit."""
         bit = (self.hashes >> np.uint64(40)) & np.uint64(127)
-        odd = np.zeros((len(self.rows), 2), np.uint64)
-        np.bitwise_xor.at(odd, (self.lines, (bit >> np.uint64(6)).astype(int)), np.uint64(1) << (bit & np.uint64(63)))
-        return odd.view(np.int64)
+        flips = np.zeros((len(bit) + 1, 2), np.uint64)
+        flips[np.arange(1, len(flips)), (bit >> np.uint64(6)).astype(int)] = np.uint64(1) << (bit & np.uint64(63))
+        odd = np.bitwise_xor.accumulate(flips)
+        edges = np.append(0, np.cumsum(self.sizes))
+        return (odd[edges[1:]] ^ odd[edges[:-1]]).view(np.int64)
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -90,7 +92,9 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
             # With one rare word only, the sets would have to be equal.
             prefix = np.bincount(lines.lines[rare], minlength=len(lines.rows))
             rare &= prefix[lines.lines] > 1
-            prefix[prefix == 1] = 0
+            # A word that occurs once in the whole table leads to no other line.
+            rare &= counts[bucket(lines.hashes[order])] > 1
+            prefix = np.bincount(lines.lines[rare], minlength=len(lines.rows))
             signatures, keep = lines.signatures(), pa.array(lines.counted)
             arrays = [
                 part.column("doc_id").take(pa.array(lines.rows)),
@@ -110,7 +114,9 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # Equal sets are one set from here on, which stands where its first line stands.
     place = F.struct("doc_id", "line")
-    classes = described.groupBy("key", "size", "map0", "map1").agg(F.min(place).alias("first"), F.first("rare").alias("rare"))
+    classes = described.groupBy("key", "size", "map0", "map1").agg(
+        F.min(place).alias("first"), F.first("rare").alias("rare"), F.count("*").alias("lines")
+    )
     classes = save_and_reload(classes, f"{folder}/classes")
     entries = classes.select("first", "key", "size", "map0", "map1", F.posexplode("rare").alias("at", "word"))
 
@@ -124,10 +130,10 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     earlier = entries.select([F.col(c).alias(f"{c}_a") for c in entries.columns])
     late = settled.unionByName(_late(documents, earlier.join(rest, (F.col("word_a") == F.col("word_b")) & _close(percent)), percent))
 
-    verdict = described.groupBy("key").agg(F.min(place).alias("first")).join(late.withColumn("late", F.lit(True)), "key", "left")
+    verdict = classes.select("key", "first", "lines").join(late.withColumn("late", F.lit(True)), "key", "left")
     return (
         described.select("doc_id", "line", "key")
-        .join(verdict, "key")
+        .join(verdict.where("late or lines > 1"), "key")
         .where(F.col("late").isNotNull() | (place > F.col("first")))
         .select("doc_id", "line")
     )
@@ -135,7 +141,7 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 def _late(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Keys ``key_b`` of the pairs that are similar to the earlier line ``key_a``."""
-    pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b")).distinct()
+    pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "first_a", "first_b").distinct()
     pairs = save_and_reload(pairs, run_folder(documents.sparkSession, "line-pairs"))
     return _verified(documents, pairs, percent).select(F.col("b").alias("key")).distinct()
 
@@ -153,16 +159,29 @@ def _close(percent: int) -> Column:
 
 
 def _verified(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose Jaccard similarity is high enough, counted on the lines' whole sets."""
+    """The pairs whose Jaccard similarity is high enough, counted on the lines' whole sets.
+
+    Only the documents in which these lines stand first are read again.
+    """
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             lines = Lines(part.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array(lines.keys()), _lists(lines.hashes, lines.sizes)], ["key", "words"])
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    every = documents.select("text").mapInArrow(sets, "key long, words array<long>")
-    found = every.join(broadcast_if_small(wanted, "similar lines"), "key", "left_semi").dropDuplicates(["key"])
+            wanted = part.column("numbers")
+            rows = np.repeat(np.arange(part.num_rows), wanted.value_lengths().to_numpy())
+            wanted = np.searchsorted(lines.rows, rows) + wanted.flatten().to_numpy()
+            # Another document of the same id can have fewer lines.
+            chosen = np.zeros(len(lines.rows), bool)
+            chosen[wanted[wanted < np.searchsorted(lines.rows, rows, side="right")]] = True
+            words = lines.hashes[chosen[lines.lines]]
+            yield pa.RecordBatch.from_arrays([pa.array(lines.keys()[chosen]), _lists(words, lines.sizes[chosen])], ["key", "words"])
+
+    places = pairs.select(F.explode(F.array("first_a", "first_b")).alias("place")).select("place.*")
+    places = places.groupBy(F.col("doc_id").alias("of_document")).agg(F.collect_set("line").alias("numbers"))
+    texts = documents.select("doc_id", "text").join(
+        broadcast_if_small(places, "documents with similar lines"), F.col("doc_id").eqNullSafe(F.col("of_document"))
+    )
+    found = texts.select("text", "numbers").mapInArrow(sets, "key long, words array<long>").dropDuplicates(["key"])
     found = save_and_reload(found, run_folder(documents.sparkSession, "line-sets"))
     joined = pairs.join(found.toDF("a", "words_a"), "a").join(found.toDF("b", "words_b"), "b")
     shared = F.size(F.array_intersect("words_a", "words_b"))
