@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostlens.llm.rarity import bucket, rarest_first, token_counts
-from hostlens.llm.words import Words, mix64, text_slices
+from hostlens.llm.rarity import bucket, bucket_ranks, rarest_first, token_counts
+from hostlens.llm.words import Words, mix64, order_in_rows, text_slices
 from hostlens.plans.sizing import broadcast_if_small, run_folder, save_and_reload
 
 PERCENT = 90
@@ -40,7 +40,7 @@ class Lines:
         self.numbers = np.arange(len(self.rows)) - first[self.rows]
         of_word = words.rows()
         lines, hashes = breaks[words.starts] - before[of_word] + first[of_word], words.hashes()
-        order = np.lexsort((hashes, lines))
+        order = order_in_rows(hashes, lines, len(self.rows))
         lines, hashes = lines[order], hashes[order]
         new = np.ones(len(hashes), bool)
         new[1:] = (hashes[1:] != hashes[:-1]) | (lines[1:] != lines[:-1])
@@ -81,11 +81,12 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     folder = run_folder(documents.sparkSession, "lines")
     counts = token_counts(documents, lambda part: Words(part.column("text")).hashes())
+    ranks = bucket_ranks(counts)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             lines = Lines(part.column("text"))
-            order = rarest_first(lines.hashes, lines.lines, counts)
+            order = rarest_first(lines.hashes, lines.lines, ranks)
             place = np.arange(len(order)) - (np.cumsum(lines.sizes) - lines.sizes)[lines.lines]
             rare = place <= (lines.sizes - (percent * lines.sizes + 99) // 100)[lines.lines]
             rare &= lines.counted[lines.lines]

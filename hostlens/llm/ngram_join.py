@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostlens.llm.rarity import rarest_first, token_counts
+from hostlens.llm.rarity import bucket_ranks, rarest_first, token_counts
 from hostlens.llm.set_tree import SetTree
-from hostlens.llm.words import Words, mix64, span_hashes, text_slices
+from hostlens.llm.words import Words, mix64, order_in_rows, span_hashes, text_slices
 from hostlens.operators.components import connected_components
 from hostlens.plans.sizing import broadcast_if_small, run_folder, save_and_reload
 
@@ -45,7 +45,7 @@ def ngram_hashes(texts: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.nda
 def ngram_sets(texts: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct n-grams as (hashes, rows), sorted, and how many each text has."""
     hashes, rows = ngram_hashes(texts, size)
-    order = np.lexsort((hashes, rows))
+    order = order_in_rows(hashes, rows, len(texts))
     hashes, rows = hashes[order], rows[order]
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
@@ -73,7 +73,7 @@ def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERC
     """
     spark = documents.sparkSession
     folder = run_folder(spark, "ngrams")
-    counts = token_counts(documents, lambda part: ngram_hashes(part.column("text"), size)[0])
+    ranks = bucket_ranks(token_counts(documents, lambda part: ngram_hashes(part.column("text"), size)[0]))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -84,7 +84,7 @@ def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERC
     def rare_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             hashes, rows, sizes = ngram_sets(part.column("text"), size)
-            order = rarest_first(hashes, rows, counts)
+            order = rarest_first(hashes, rows, ranks)
             place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
             rare = order[place <= (sizes - (percent * sizes + 99) // 100)[rows]]
             keys = _fingerprints(hashes, rows, part.num_rows)[rows[rare]]

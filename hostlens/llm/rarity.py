@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.llm.words import text_slices
+from hostlens.llm.words import order_in_rows, text_slices
 
 BUCKETS = 1 << 18
 """Token counts are kept per bucket of token hashes, so the table has one size for any vocabulary."""
@@ -41,6 +41,14 @@ def bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes & np.uint64(BUCKETS - 1)).astype(np.int64)
 
 
-def rarest_first(hashes: np.ndarray, rows: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The order that sorts tokens by row, then from rare to frequent."""
-    return np.lexsort((hashes, counts[bucket(hashes)], rows))
+def bucket_ranks(counts: np.ndarray) -> np.ndarray:
+    """The place of every bucket when they are sorted from rare to frequent."""
+    ranks = np.empty(BUCKETS, np.uint64)
+    ranks[np.argsort(counts, kind="stable")] = np.arange(BUCKETS, dtype=np.uint64)
+    return ranks
+
+
+def rarest_first(hashes: np.ndarray, rows: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The order that sorts tokens by row, then from rare to frequent; the same for all tables with these ``ranks``."""
+    shift = np.uint64(BUCKETS.bit_length() - 1)
+    return order_in_rows(ranks[bucket(hashes)] << (np.uint64(64) - shift) | hashes >> shift, rows, int(rows.max(initial=0)) + 1)

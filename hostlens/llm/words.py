@@ -53,6 +53,17 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix64((total[ends] - total[starts]) * inverse[starts])
 
 
+def order_in_rows(hashes: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """The order that sorts hashes by row and brings equal ones together.
+
+    Sorting by one number is far faster than by two, so the row number takes the
+    place of the last bits of the hash. Different hashes get mixed up no more
+    often than 64-bit hashes of different tokens are equal.
+    """
+    bits = np.uint64(max(1, int(n_rows).bit_length()))
+    return np.argsort(rows.astype(np.uint64) << (np.uint64(64) - bits) | hashes >> bits)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each slice holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
