@@ -21,7 +21,11 @@ def parse_passive_dns(dns_lines: DataFrame, exact_rdata: bool = True) -> DataFra
     With ``exact_rdata=False`` an all-scalar rdata array is read in one cast,
     which renders numbers and booleans as text instead of dropping them; jobs
     that only keep valid addresses use it, since such text is never one.
+
+    Of a repeated key the last value counts, as is usual for JSON. Spark has a
+    session setting for that, which this function turns on.
     """
+    dns_lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.try_parse_json("line")
     typed = dns_lines.select(
         "line_id", "src_file", "line_no", "line", "loaded_at", v.alias("_v")

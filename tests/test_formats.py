@@ -15,7 +15,7 @@ from hostlens.operators import prefixes as pre
 from hostlens.operators.clusters import hosting_clusters
 from hostlens.plans.sizing import is_saved, save_and_reload
 from hostlens.sources import feeds as fd
-from hostlens.sources.dns import read_passive_dns
+from hostlens.sources.dns import parse_passive_dns, read_passive_dns
 from hostlens.sources.providers import read_provider_ranges
 from hostlens.sources.stage import read_stage_pairs
 from hostlens.sources.suffixes import read_suffix_rules
@@ -291,3 +291,12 @@ def test_a_half_written_step_is_not_taken_for_a_saved_one(spark, tmp_path):
     assert is_saved(spark, f"{tmp_path}/step")
     (tmp_path / "step" / "_SUCCESS").unlink()
     assert not is_saved(spark, f"{tmp_path}/step")
+
+
+def test_object_with_a_repeated_key_is_an_object(spark):
+    line = '{"rrname": "old.example.com", "rrname": "www.example.com", "rrtype": "A", "rdata": ["10.0.0.1"]}'
+    lines = spark.createDataFrame(
+        [(1, "a", 1, None, line)], "line_id long, src_file string, line_no long, loaded_at timestamp, line string"
+    )
+    (row,) = parse_passive_dns(lines).collect()
+    assert (row.is_object, row.rrname, row.rdata) == (True, "www.example.com", ["10.0.0.1"])
