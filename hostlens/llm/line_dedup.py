@@ -90,9 +90,8 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
             place = np.arange(len(order)) - (np.cumsum(lines.sizes) - lines.sizes)[lines.lines]
             rare = place <= (lines.sizes - (percent * lines.sizes + 99) // 100)[lines.lines]
             rare &= lines.counted[lines.lines]
-            # With one rare word only, the sets would have to be equal.
-            prefix = np.bincount(lines.lines[rare], minlength=len(lines.rows))
-            rare &= prefix[lines.lines] > 1
+            # Where one word more is too much of a difference, only equal sets are similar.
+            rare &= (100 * lines.sizes >= percent * (lines.sizes + 1))[lines.lines]
             # A word that occurs once in the whole table leads to no other line.
             rare &= counts[bucket(lines.hashes[order])] > 1
             prefix = np.bincount(lines.lines[rare], minlength=len(lines.rows))
