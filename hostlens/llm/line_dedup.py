@@ -1,7 +1,9 @@
 """Removal of repeated and nearly repeated lines, by an exact set-similarity join.
 
 A line counts as the set of its words. A later line goes if an earlier one has
-nearly the same set, wherever in the corpus the two stand.
+nearly the same set, wherever in the corpus the two stand. Only blank lines are
+left alone. A line written without spaces is one word, so only its exact repeats
+go.
 """
 
 from __future__ import annotations
@@ -18,8 +20,6 @@ from hostlens.llm.words import Words, mix64, order_in_rows, text_slices
 from hostlens.plans.sizing import broadcast_if_small, run_folder, save_and_reload
 
 PERCENT = 90
-LEAST_WORDS = 4
-"""Shorter lines, such as blank lines, bullets and headings, are left alone."""
 
 
 class Lines:
@@ -46,8 +46,6 @@ class Lines:
         new[1:] = (hashes[1:] != hashes[:-1]) | (lines[1:] != lines[:-1])
         self.lines, self.hashes = lines[new], hashes[new]
         self.sizes = np.bincount(self.lines, minlength=len(self.rows))
-        words_in_line = np.bincount(lines, minlength=len(self.rows))
-        self.counted = words_in_line >= LEAST_WORDS
 
     def keys(self) -> np.ndarray:
         """One 64-bit number per line, the same for equal sets."""
@@ -74,10 +72,9 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     A line is removed if an earlier line, by doc_id and line number, has the
     same set of words or one with a Jaccard similarity of at least ``percent`` /
-    100. Lines of fewer than ``LEAST_WORDS`` words stay. Documents without id
-    come first. If a doc_id occurs several times, its equal lines are removed
-    from all but the first occurrence only where line numbers differ. Words are
-    compared by 64-bit hashes.
+    100. Blank lines stay. Documents without id come first. If a doc_id occurs
+    several times, its equal lines are removed from all but the first occurrence
+    only where line numbers differ. Words are compared by 64-bit hashes.
     """
     folder = run_folder(documents.sparkSession, "lines")
     counts = token_counts(documents, lambda part: Words(part.column("text")).hashes())
@@ -89,13 +86,13 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
             order = rarest_first(lines.hashes, lines.lines, ranks)
             place = np.arange(len(order)) - (np.cumsum(lines.sizes) - lines.sizes)[lines.lines]
             rare = place <= (lines.sizes - (percent * lines.sizes + 99) // 100)[lines.lines]
-            rare &= lines.counted[lines.lines]
             # Where one word more is too much of a difference, only equal sets are similar.
             rare &= (100 * lines.sizes >= percent * (lines.sizes + 1))[lines.lines]
             # A word that occurs once in the whole table leads to no other line.
             rare &= counts[bucket(lines.hashes[order])] > 1
             prefix = np.bincount(lines.lines[rare], minlength=len(lines.rows))
-            signatures, keep = lines.signatures(), pa.array(lines.counted)
+            # Lines without an entry in the join need no bit map.
+            signatures, keep = lines.signatures() * (prefix > 0)[:, None], pa.array(lines.sizes > 0)
             arrays = [
                 part.column("doc_id").take(pa.array(lines.rows)),
                 pa.array(lines.numbers),
