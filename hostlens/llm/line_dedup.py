@@ -67,14 +67,19 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def ids_repeat(documents: DataFrame) -> bool:
+    """Whether several rows have the same doc_id, or none."""
+    return documents.groupBy("doc_id").count().where("count > 1").count() > 0
+
+
 def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Lines to remove: columns doc_id, line (0-based).
+    """Lines to remove: columns doc_id, text_key, line (0-based).
 
-    A line is removed if an earlier line, by doc_id and line number, has the
-    same set of words or one with a Jaccard similarity of at least ``percent`` /
-    100. Blank lines stay. Documents without id come first. If a doc_id occurs
-    several times, its equal lines are removed from all but the first occurrence
-    only where line numbers differ. Words are compared by 64-bit hashes.
+    ``documents`` has the columns doc_id, text_key and text, where ``text_key``
+    tells texts of the same doc_id apart. A line is removed if an earlier line,
+    by doc_id, text_key and line number, has the same set of words or one with a
+    Jaccard similarity of at least ``percent`` / 100. Blank lines stay. Documents
+    without id come first. Words are compared by 64-bit hashes.
     """
     folder = run_folder(documents.sparkSession, "lines")
     counts = token_counts(documents, lambda part: Words(part.column("text")).hashes())
@@ -95,6 +100,7 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
             signatures, keep = lines.signatures() * (prefix > 0)[:, None], pa.array(lines.sizes > 0)
             arrays = [
                 part.column("doc_id").take(pa.array(lines.rows)),
+                part.column("text_key").take(pa.array(lines.rows)),
                 pa.array(lines.numbers),
                 pa.array(lines.keys()),
                 pa.array(lines.sizes),
@@ -102,15 +108,15 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                 pa.array(signatures[:, 1]),
                 _lists(lines.hashes[order[rare]], prefix),
             ]
-            names = ["doc_id", "line", "key", "size", "map0", "map1", "rare"]
+            names = ["doc_id", "text_key", "line", "key", "size", "map0", "map1", "rare"]
             yield pa.RecordBatch.from_arrays([x.filter(keep) for x in arrays], names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, line long, key long, size long, map0 long, map1 long, rare array<long>"
-    described = save_and_reload(documents.select("doc_id", "text").mapInArrow(describe, schema), f"{folder}/described")
+    schema = f"doc_id {kind}, text_key long, line long, key long, size long, map0 long, map1 long, rare array<long>"
+    described = save_and_reload(documents.select("doc_id", "text_key", "text").mapInArrow(describe, schema), f"{folder}/described")
 
     # Equal sets are one set from here on, which stands where its first line stands.
-    place = F.struct("doc_id", "line")
+    place = F.struct("doc_id", "text_key", "line")
     classes = described.groupBy("key", "size", "map0", "map1").agg(
         F.min(place).alias("first"), F.first("rare").alias("rare"), F.count("*").alias("lines")
     )
@@ -129,13 +135,23 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     verdict = classes.select("key", "first", "lines").join(late.withColumn("late", F.lit(True)), "key", "left")
     return (
-        described.select("doc_id", "line", "key")
+        described.select("doc_id", "text_key", "line", "key")
         .join(verdict.where("late or lines > 1"), "key")
         .where(F.col("late").isNotNull() | (place > F.col("first")))
-        .select("doc_id", "line")
+        .select("doc_id", "text_key", "line")
     )
 
 
+def _by_document(lines: DataFrame, name: str) -> DataFrame:
+    """The line numbers of each document as a list: columns of_document, of_text and ``name``."""
+    keys = F.col("doc_id").alias("of_document"), F.col("text_key").alias("of_text")
+    return lines.groupBy(*keys).agg(F.collect_set("line").alias(name))
+
+
+def _same_document(doc_id: str) -> Column:
+    return F.col(doc_id).eqNullSafe(F.col("of_document")) & (F.col("text_key") == F.col("of_text"))
+
+
 def _late(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Keys ``key_b`` of the pairs that are similar to the earlier line ``key_a``."""
     pairs = pairs.select(F.col("key_a").alias("a"), F.col("key_b").alias("b"), "first_a", "first_b").distinct()
@@ -167,17 +183,13 @@ def _verified(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame
             wanted = part.column("numbers")
             rows = np.repeat(np.arange(part.num_rows), wanted.value_lengths().to_numpy())
             wanted = np.searchsorted(lines.rows, rows) + wanted.flatten().to_numpy()
-            # Another document of the same id can have fewer lines.
             chosen = np.zeros(len(lines.rows), bool)
-            chosen[wanted[wanted < np.searchsorted(lines.rows, rows, side="right")]] = True
+            chosen[wanted] = True
             words = lines.hashes[chosen[lines.lines]]
             yield pa.RecordBatch.from_arrays([pa.array(lines.keys()[chosen]), _lists(words, lines.sizes[chosen])], ["key", "words"])
 
     places = pairs.select(F.explode(F.array("first_a", "first_b")).alias("place")).select("place.*")
-    places = places.groupBy(F.col("doc_id").alias("of_document")).agg(F.collect_set("line").alias("numbers"))
-    texts = documents.select("doc_id", "text").join(
-        broadcast_if_small(places, "documents with similar lines"), F.col("doc_id").eqNullSafe(F.col("of_document"))
-    )
+    texts = documents.join(broadcast_if_small(_by_document(places, "numbers"), "documents with similar lines"), _same_document("doc_id"))
     found = texts.select("text", "numbers").mapInArrow(sets, "key long, words array<long>").dropDuplicates(["key"])
     found = save_and_reload(found, run_folder(documents.sparkSession, "line-sets"))
     joined = pairs.join(found.toDF("a", "words_a"), "a").join(found.toDF("b", "words_b"), "b")
@@ -188,12 +200,15 @@ def _verified(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame
 def remove_repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``documents`` without the lines of ``repeated_lines``; other columns and rows stay as they are.
 
-    A document that loses all its lines keeps an empty text.
+    A document that loses all its lines keeps an empty text. Different texts of
+    one doc_id, or without any, are different documents. Rows with the same id
+    and text are one document and keep the same lines.
     """
-    removed = repeated_lines(documents, percent).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    removed = removed.select(F.col("doc_id").alias("of_document"), F.col("lines").alias("removed_lines"))
-    joined = documents.select(F.struct("*").alias("document")).join(
-        removed, F.col("document.doc_id").eqNullSafe(F.col("of_document")), "left"
+    # Where ids are unique, a constant takes no space in the shuffles.
+    text_key = (F.xxhash64("text") if ids_repeat(documents) else F.lit(0).cast("long")).alias("text_key")
+    removed = repeated_lines(documents.select("doc_id", text_key, "text"), percent)
+    joined = documents.select(F.struct("*").alias("document"), text_key).join(
+        _by_document(removed, "removed_lines"), _same_document("document.doc_id"), "left"
     )
     left = F.filter(F.split("document.text", "\n"), lambda _, k: ~F.array_contains("removed_lines", k.cast("long")))
     text = F.when(F.col("removed_lines").isNull(), F.col("document.text")).otherwise(F.array_join(left, "\n"))
