@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm.decontamination import without_benchmark
-from hostlens.llm.line_dedup import remove_repeated_lines
+from hostlens.llm.line_dedup import ids_repeat, remove_repeated_lines
 from hostlens.llm.ngram_join import near_duplicates
 from hostlens.llm.packing import default_vocabulary, pack
 from hostlens.llm.quality import fit_quality, keep_quality
@@ -31,9 +31,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of every group of near duplicates."""
-    groups = near_duplicates(docs).where("doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(groups, F.col("doc_id") == F.col("kept_id")).drop("kept_id")
+    """The first document of every group of near duplicates.
+
+    Documents without id come first. Different texts of one id, or without any,
+    are different documents; of several rows with the same id and text one stays.
+    """
+    if ids_repeat(docs):
+        docs = docs.dropDuplicates(["doc_id", "text"])
+    own = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    groups = near_duplicates(docs.select(own.alias("doc_id"), "text")).where("doc_id = component_id")
+    return docs.join(groups.select(F.col("doc_id").alias("kept")), own == F.col("kept")).drop("kept")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,3 +17,12 @@ def test_stages_keep_clean_documents_and_their_columns(spark, data_dir):
     assert before.count() > left[0] > left[1] >= left[2] >= left[3] > 0.5 * before.count()
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == left[3]
+
+
+def test_documents_without_id_or_with_a_repeated_id(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(30)) for name in "abcde"]
+    near = texts[0] + " more"
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, near), (2, texts[2]), (2, texts[2]), (2, texts[3]), (2, near), (3, texts[4])]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == list(zip(texts, [None, None, 2, 2, 3], strict=True))
