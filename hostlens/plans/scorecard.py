@@ -15,6 +15,7 @@ everything else runs when a result is collected or written.
 
 from __future__ import annotations
 
+import logging
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,11 +29,14 @@ from hostlens.operators import reports as rep
 from hostlens.operators.attribution import UNKNOWN, Owners, attribute, prepare_owners
 from hostlens.plans.sizing import is_saved, run_folder, save_and_reload
 from hostlens.sources import feeds as fd
+from hostlens.sources.files import matching_files, number_lines, read_lines
 from hostlens.sources.providers import read_provider_ranges
 from hostlens.sources.stage import read_stage_pairs
 from hostlens.sources.suffixes import read_suffix_rules
 from hostlens.sources.tables import read_table
 
+log = logging.getLogger("hostlens")
+
 
 class Scorecard:
     """One scorecard run over the raw line tables.
@@ -67,6 +71,7 @@ class Scorecard:
         self.min_domains = min_domains
         self._work_dir = work_dir
         self.resume = resume
+        self.feed_files: DataFrame | None = None
 
     @property
     def work_dir(self) -> str:
@@ -98,6 +103,8 @@ class Scorecard:
 
         written = write_reports(self.orgs, self.capacity, self.abuse, self.merged, f"{folder}/reports")
         write_report(dom.extract_quality_report(self.classified), f"{folder}/extract_quality")
+        if self.feed_files is not None:
+            write_report(self.feed_files, f"{folder}/feed_files")
         return written
 
     @classmethod
@@ -109,6 +116,34 @@ class Scorecard:
             t["pair_lines"], **kw,
         )
 
+    @classmethod
+    def from_files(
+        cls, spark: SparkSession, folder: str, dns: list[str], providers: list[str], feed_config: DataFrame, suffix_lines: DataFrame, **kw
+    ) -> "Scorecard":
+        """Read original files, plain or gzipped, under ``folder``.
+
+        ``dns`` and ``providers`` list paths as :mod:`hostlens.sources.files`
+        understands them, and so does ``feed_config``. Provider files count in the
+        order given. ``feed_files`` holds how many files each feed path matched."""
+        work = run_folder(spark, "files")
+        dns_files = sorted({f for path in dns for f in matching_files(spark, folder, path)})
+        dns_lines = read_lines(spark, folder, dns_files).withColumn("line_no", F.lit(None).cast("bigint"))
+
+        provider_files = list(dict.fromkeys(f for path in providers for f in matching_files(spark, folder, path)))
+        rows = number_lines(read_lines(spark, folder, provider_files), f"{work}/providers")
+        place = F.array_position(F.array(*map(F.lit, provider_files)).cast("array<string>"), F.col("src_file"))
+        provider_lines = rows.select((place * (1 << 40) + F.col("line_no")).alias("row_id"), "src_file", "line")
+
+        matched = [(e, matching_files(spark, folder, e["path"] or "")) for e in feed_config.orderBy("entry_no").collect()]
+        for entry, files in matched:
+            log.info("feed %s: %d files match %s", entry["name"], len(files), entry["path"])
+        feed_files = sorted({f for _, files in matched for f in files})
+        feed_lines = number_lines(read_lines(spark, folder, feed_files), f"{work}/feeds").withColumnRenamed("arrived_at", "fetched_at")
+        card = cls(dns_lines.withColumnRenamed("arrived_at", "loaded_at"), provider_lines, feed_lines, feed_config, suffix_lines, **kw)
+        counts = [(e["entry_no"], e["name"], e["path"], len(files)) for e, files in matched]
+        card.feed_files = spark.createDataFrame(counts, "entry_no int, name string, path string, files int")
+        return card
+
     # -- DNS branch ---------------------------------------------------------
 
     @cached_property

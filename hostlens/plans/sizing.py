@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,13 @@ def run_folder(spark: SparkSession, label: str = "run") -> str:
     return f"{checkpoint_dir(spark)}/hostlens-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def outputs_folder(spark: SparkSession, job: str, inputs: str) -> str:
+    """The folder for what ``job`` writes for other tools from the folder ``inputs``.
+
+    It is the same in every run, so new outputs replace earlier ones."""
+    return f"{checkpoint_dir(spark)}/hostlens-outputs/{job}-{zlib.crc32(inputs.rstrip('/').encode()):08x}"
+
+
 def is_saved(spark: SparkSession, path: str) -> bool:
     """Whether a table was written to ``path`` completely: Spark adds the marker file last."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")

@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 
+# Cells are written as they are: quoted where needed, quotes doubled, spaces kept, null as an empty cell.
+CSV_OPTIONS = {
+    "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n", "encoding": "UTF-8",
+}
+
+
 def _flat(df: DataFrame) -> DataFrame:
     """Arrays and maps as JSON text; other columns unchanged."""
     cols = []
@@ -22,12 +28,9 @@ def _flat(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_report(df: DataFrame, path: str, sep: str = ",") -> int:
-    """Write one report (header, quoted cells where needed) replacing
-    ``path`` whole; return the number of rows read back."""
-    _flat(df).write.mode("overwrite").option("header", True).option("sep", sep).option("escape", '"').csv(path)
-    back = df.sparkSession.read.option("header", True).option("sep", sep).option("escape", '"').csv(path)
-    return back.count()
+def write_report(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write one report (header, quoted cells where needed), replacing ``path`` whole."""
+    _flat(df).write.mode("overwrite").options(**CSV_OPTIONS, header=True, sep=sep).csv(path)
 
 
 def write_reports(orgs: DataFrame, capacity: DataFrame, abuse: DataFrame, merged: DataFrame, path: str) -> DataFrame:
@@ -41,8 +44,8 @@ def write_reports(orgs: DataFrame, capacity: DataFrame, abuse: DataFrame, merged
     ]
     out = []
     for name, df, sep in spec:
-        rows = write_report(df, f"{path}/{name}", sep)
-        out.append((name, f"{path}/{name}", sep, int(rows), ",".join(df.columns)))
+        write_report(df, f"{path}/{name}", sep)
+        out.append((name, f"{path}/{name}", sep, df.count(), ",".join(df.columns)))
     return orgs.sparkSession.createDataFrame(
         out, "report string, path string, sep string, rows bigint, columns string"
     )

@@ -1,4 +1,4 @@
-"""Stage files saved between steps (``domain|ip`` pair files)."""
+"""Stage files saved between steps: ``domain|ip`` pairs and ``domain | ip | org`` triplets."""
 
 from __future__ import annotations
 
@@ -23,6 +23,17 @@ def read_stage_pairs(pair_lines: DataFrame) -> DataFrame:
     )
 
 
+def read_stage_triplets(triplet_lines: DataFrame) -> DataFrame:
+    """Reload saved triplet lines (column ``line``): ``domain, ip, org``.
+
+    Each line is split at its first two pipes, so an org name may hold pipes
+    itself; the parts are trimmed. Lines with fewer parts are skipped;
+    duplicates are kept."""
+    parts = F.split("line", r"\|", 3)
+    fields = [strip_ws(F.get(parts, k)).alias(name) for k, name in enumerate(("domain", "ip", "org"))]
+    return triplet_lines.filter(F.size(parts) == 3).select(*fields)
+
+
 # The same reader in SQL over the ``pair_lines`` table, used as a test oracle.
 READ_STAGE_PAIRS_SQL = r"""
 SELECT line_id,
