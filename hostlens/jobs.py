@@ -2,7 +2,8 @@
 
 Every function here takes ``(spark, folder)``, where ``folder`` holds the
 raw line tables as Parquet (``dns_lines``, ``provider_lines``,
-``feed_lines``, ``feed_config``, ``suffix_lines``, ``pair_lines``), and
+``feed_lines``, ``feed_config``, ``suffix_lines``, ``pair_lines``,
+``provider_snapshots``), and
 returns a DataFrame.  Jobs that depend on earlier steps build a
 :class:`~hostlens.plans.scorecard.Scorecard`, which saves each step's output
 under a run folder in the session's checkpoint folder and continues from
@@ -15,14 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.functions.addresses import parse_ip_of
+from hostlens.functions.text import clean_host
+from hostlens.operators import address_space as space
 from hostlens.operators import analysis as an
 from hostlens.operators import domains as dom
+from hostlens.operators import episodes as epi
 from hostlens.operators import metrics as met
 from hostlens.operators import prefixes as pre
 from hostlens.operators import reports as rep
 from hostlens.operators.attribution import UNKNOWN
 from hostlens.operators.clusters import hosting_clusters as _clusters
+from hostlens.operators.expectation import abuse_vs_expected as expected_abuse
+from hostlens.operators.snapshots import prefix_churn
+from hostlens.plans.history import ScorecardHistory
 from hostlens.plans.scorecard import Scorecard
+from hostlens.plans.sizing import outputs_folder, run_folder, save_and_reload
 from hostlens.sinks import reports as report_sink
 from hostlens.sinks import stage as stage_sink
 from hostlens.sources import feeds as fd
@@ -396,3 +404,59 @@ def approx_distinct_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 def domains_per_ip_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return an.domains_per_ip_quantiles(_card(spark, folder).triplets)
+
+
+# -- Over time, and compared with size ----------------------------------------------------
+
+
+def scorecard_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The provider scorecard of every dated provider file, from what arrived in its period.
+
+    Each period's report is also written as delimited text."""
+    card = ScorecardHistory.from_folder(spark, folder)
+    card.write_outputs(outputs_folder(spark, "scorecard-history", folder))
+    return card.merged
+
+
+def attribute_at_observation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each DNS pair with the provider that held its address when the record was last observed."""
+    found = ScorecardHistory.from_folder(spark, folder, observed=True).triplets
+    return found.select("src_file", "line_id", "domain", "ip", "snapshot_date", F.expr("substring(org, 12)").alias("org"))
+
+
+def provider_prefix_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Prefixes that providers gained and lost between consecutive dated provider files."""
+    return prefix_churn(read_table(spark, folder, "provider_snapshots"))
+
+
+def effective_address_space(spark: SparkSession, folder: str) -> DataFrame:
+    """IPv4 addresses that each provider lists, and those left to it by more specific prefixes of others."""
+    return space.effective_address_space(_card(spark, folder).prefixes)
+
+
+def abuse_listing_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each address's feed listings joined into episodes, with the owning provider."""
+    card = _card(spark, folder)
+    owned = card.attribute_words(epi.listing_episodes(card.hits), "first")
+    return owned.select("ip", "first_seen", "last_seen", "sources", F.coalesce("org", F.lit(UNKNOWN)).alias("org"))
+
+
+def abuse_cleanup_speed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider the share of abuse episodes that last longer than 1, 7 and 30 days."""
+    work = run_folder(spark, "episodes")
+    return epi.cleanup_speed(save_and_reload(abuse_listing_episodes(spark, folder), f"{work}/episodes"))
+
+
+def abuse_vs_expected(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed addresses of each provider beside the number expected for its size."""
+    return expected_abuse(_card(spark, folder).merged)
+
+
+def listed_domains_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider, how many of its DNS domains are on a feed of domains."""
+    card = _card(spark, folder)
+    listed = card.feed_records_table.where(F.col("source").isin(card.domain_feeds)).select(clean_host("domain").alias("host"))
+    names = dom.with_registrable_domain(listed.distinct(), "host", card.rules).select("domain").where("domain is not null").distinct()
+    owners = domain_owner_map(spark, folder).join(names.withColumn("listed", F.lit(1)), "domain", "left")
+    counts = owners.groupBy("org").agg(F.count("listed").alias("listed_domains"), F.count("*").alias("domains"))
+    return counts.where("listed_domains > 0").withColumn("share", F.col("listed_domains") / F.col("domains"))

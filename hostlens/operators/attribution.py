@@ -36,10 +36,10 @@ from hostlens.plans.sizing import BROADCAST_ROW_LIMIT, is_small
 UNKNOWN = "UNKNOWN"
 
 
-def prefix_owners(prefixes: DataFrame, rule: str) -> DataFrame:
-    """One owner per distinct prefix under ``rule``: ``family, plen, hi, lo,
-    org, org_ord``."""
-    keys = ["family", "plen", "hi", "lo"]
+def prefix_owners(prefixes: DataFrame, rule: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """One owner per distinct prefix (and ``by`` columns) under ``rule``:
+    ``family, plen, hi, lo, org, org_ord``."""
+    keys = [*by, "family", "plen", "hi", "lo"]
     if rule == "longest":
         agg = [F.max_by("org", "org_ord").alias("org"), F.max("org_ord").alias("org_ord")]
     elif rule == "first":
@@ -60,25 +60,31 @@ class Owners:
     """One owner per distinct prefix under a rule, ready for joins: the
     owner table, the (family, length) pairs in use and whether the table
     fits the broadcast limit.  Build it once with :func:`prepare_owners`
-    and pass it to every :func:`attribute` call of a run."""
+    and pass it to every :func:`attribute` call of a run.  Rows only belong to
+    prefixes with the same values in the ``by`` columns, such as a date."""
 
     table: DataFrame
     rule: str
     lengths: tuple
     small: bool
+    by: tuple[str, ...] = ()
 
 
 def prepare_owners(
-    prefixes: DataFrame, rule: str, path: str | None = None, broadcast_limit: int = BROADCAST_ROW_LIMIT
+    prefixes: DataFrame,
+    rule: str,
+    path: str | None = None,
+    broadcast_limit: int = BROADCAST_ROW_LIMIT,
+    by: tuple[str, ...] = (),
 ) -> Owners:
     """Aggregate ``prefixes`` to one owner per prefix under ``rule``; when
     ``path`` is given the table is saved there and read back, so the many
     joins that use it scan a small file instead of re-aggregating."""
-    table = prefix_owners(prefixes, rule)
+    table = prefix_owners(prefixes, rule, by)
     if path is not None:
         table.write.mode("overwrite").parquet(path)
         table = prefixes.sparkSession.read.parquet(path)
-    return Owners(table, rule, tuple(_lengths(table)), is_small(table, broadcast_limit))
+    return Owners(table, rule, tuple(_lengths(table)), is_small(table, broadcast_limit), by)
 
 
 def _masked(col: Column, mask: int) -> Column:
@@ -113,15 +119,15 @@ def attribute(
             out + "_ord", F.lit(None).cast("bigint")
         )
     if owners.small:
-        return _attribute_broadcast(df, owners.table, lengths, rule, family, hi, lo, out)
-    return _attribute_shuffle(df, owners.table, lengths, rule, family, hi, lo, out)
+        return _attribute_broadcast(df, owners.table, lengths, rule, family, hi, lo, out, owners.by)
+    return _attribute_shuffle(df, owners.table, lengths, rule, family, hi, lo, out, owners.by)
 
 
 def _bigint(v: int) -> str:
     return f"CAST({v} AS BIGINT)"
 
 
-def _attribute_broadcast(df, owners, lengths, rule, family, hi, lo, out):
+def _attribute_broadcast(df, owners, lengths, rule, family, hi, lo, out, by):
     """One broadcast left join per prefix length in use, written as a single
     SQL statement over two temporary views so the whole chain of joins is
     analysed once."""
@@ -140,10 +146,10 @@ def _attribute_broadcast(df, owners, lengths, rule, family, hi, lo, out):
         a = f"o{i}"
         aliases.append(a)
         joins.append(
-            f"LEFT JOIN (SELECT family, hi, lo, org, org_ord FROM {owners_view} "
+            f"LEFT JOIN (SELECT {''.join(f'`{b}`, ' for b in by)}family, hi, lo, org, org_ord FROM {owners_view} "
             f"WHERE family = {fam} AND plen = {plen}) {a} "
             f"ON t.`{family}` = {a}.family AND (t.`{hi}` & {_bigint(mhi)}) = {a}.hi "
-            f"AND (t.`{lo}` & {_bigint(mlo)}) = {a}.lo"
+            f"AND (t.`{lo}` & {_bigint(mlo)}) = {a}.lo" + "".join(f" AND t.`{b}` = {a}.`{b}`" for b in by)
         )
     if rule == "longest":
         # Lengths are sorted longest first, so the first hit is the owner.
@@ -167,7 +173,7 @@ def _attribute_broadcast(df, owners, lengths, rule, family, hi, lo, out):
     return out
 
 
-def _attribute_shuffle(df, owners, lengths, rule, family, hi, lo, out):
+def _attribute_shuffle(df, owners, lengths, rule, family, hi, lo, out, by):
     spec = F.array(
         *[
             F.struct(
@@ -179,12 +185,13 @@ def _attribute_shuffle(df, owners, lengths, rule, family, hi, lo, out):
             for fam, plen in lengths
         ]
     )
-    addrs = df.select(F.col(family).alias("family"), F.col(hi).alias("hi"), F.col(lo).alias("lo")).filter(
+    addrs = df.select(*by, F.col(family).alias("family"), F.col(hi).alias("hi"), F.col(lo).alias("lo")).filter(
         F.col("family").isNotNull()
     ).distinct()
     nets = addrs.select(
-        "family", "hi", "lo", F.explode(F.filter(spec, lambda s: s["f"] == F.col("family"))).alias("s")
+        *by, "family", "hi", "lo", F.explode(F.filter(spec, lambda s: s["f"] == F.col("family"))).alias("s")
     ).select(
+        *by,
         "family",
         "hi",
         "lo",
@@ -193,6 +200,7 @@ def _attribute_shuffle(df, owners, lengths, rule, family, hi, lo, out):
         F.col("lo").bitwiseAND(F.col("s.mlo")).alias("nlo"),
     )
     o = owners.select(
+        *[F.col(b).alias(f"_o_{b}") for b in by],
         F.col("family").alias("of"),
         F.col("plen").alias("op"),
         F.col("hi").alias("ohi"),
@@ -200,19 +208,20 @@ def _attribute_shuffle(df, owners, lengths, rule, family, hi, lo, out):
         "org",
         "org_ord",
     )
-    hits = nets.join(
-        o,
-        (nets.family == o.of) & (nets.plen == o.op) & (nets.nhi == o.ohi) & (nets.nlo == o.olo),
-    )
+    same = (nets.family == o.of) & (nets.plen == o.op) & (nets.nhi == o.ohi) & (nets.nlo == o.olo)
+    for b in by:
+        same = same & (nets[b] == o[f"_o_{b}"])
+    hits = nets.join(o, same)
     if rule == "longest":
-        best = hits.groupBy("family", "hi", "lo").agg(
+        best = hits.groupBy(*by, "family", "hi", "lo").agg(
             F.max_by(F.struct("org", "org_ord"), "plen").alias("b")
         )
     else:
-        best = hits.groupBy("family", "hi", "lo").agg(
+        best = hits.groupBy(*by, "family", "hi", "lo").agg(
             F.min_by(F.struct("org", "org_ord"), "org_ord").alias("b")
         )
     best = best.select(
+        *[F.col(b).alias(f"_b_{b}") for b in by],
         F.col("family").alias("_bf"),
         F.col("hi").alias("_bh"),
         F.col("lo").alias("_bl"),
@@ -220,4 +229,6 @@ def _attribute_shuffle(df, owners, lengths, rule, family, hi, lo, out):
         F.col("b.org_ord").alias(out + "_ord"),
     )
     cond = (F.col(family) == F.col("_bf")) & (F.col(hi) == F.col("_bh")) & (F.col(lo) == F.col("_bl"))
-    return df.join(best, cond, "left").drop("_bf", "_bh", "_bl")
+    for b in by:
+        cond = cond & (F.col(b) == F.col(f"_b_{b}"))
+    return df.join(best, cond, "left").drop("_bf", "_bh", "_bl", *(f"_b_{b}" for b in by))

@@ -102,7 +102,7 @@ def filter_valid_hostnames(domains: DataFrame, col: str = "domain") -> DataFrame
 REASONS = ("error", "no_fqdn", "bad_domain", "no_ips")
 
 
-def classify_dns_lines(dns_lines: DataFrame, rules: DataFrame) -> DataFrame:
+def classify_dns_lines(dns_lines: DataFrame, rules: DataFrame, observed: bool = False) -> DataFrame:
     """Every DNS line with its extraction outcome.
 
     Columns: ``line_id, src_file, line, loaded_at, time_last, domain, ips,
@@ -110,16 +110,17 @@ def classify_dns_lines(dns_lines: DataFrame, rules: DataFrame) -> DataFrame:
     where ``ips`` is the array of valid IPv4 addresses in rdata order
     (repeats kept) and ``reason`` is the first failing check (``error``,
     ``no_fqdn``, ``bad_domain``, ``no_ips``) or null for a line that yields
-    pairs.
+    pairs.  With ``observed`` there is also ``observed_at``, the epoch second
+    of the record's last observation, or of the line's arrival.
     """
+    times = ["loaded_at", "time_last"] + ["observed_at"] * observed
     parsed = parse_passive_dns(spread(dns_lines), exact_rdata=False)
     fqdn = F.regexp_replace(strip_ws(F.coalesce(F.col("rrname"), F.lit(""))), r"\.+$", "")
     base = parsed.select(
         "line_id",
         "src_file",
         "line",
-        "loaded_at",
-        "time_last",
+        *times,
         "is_object",
         "rrname_kind",
         "rrname_truthy",
@@ -146,8 +147,7 @@ def classify_dns_lines(dns_lines: DataFrame, rules: DataFrame) -> DataFrame:
         "line_id",
         "src_file",
         F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
-        "loaded_at",
-        "time_last",
+        *times,
         F.col("reg").alias("domain"),
         "ips",
         "reason",

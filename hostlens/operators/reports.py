@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.operators.attribution import attribute
+from hostlens.operators.attribution import Owners, attribute
 from hostlens.plans.sizing import broadcast_if_small
 
 CAPACITY_COLUMNS = ("domaincount", "cidr_count", "total_ips", "avg_domains_per_ip", "cidrs")
 TOTAL_COLUMNS = ("domaincount_seen", "ipcount_seen", "ipcount_shared", "domaincount_shared")
 
 
-def attribute_first_listed(hits: DataFrame, prefixes: DataFrame) -> DataFrame:
+def attribute_first_listed(hits: DataFrame, prefixes: DataFrame | Owners) -> DataFrame:
     """Owner of each distinct ``(source, ip)`` feed listing under the
     first-listed rule; unowned addresses are dropped.  Keeps the address
     words for later joins."""
-    distinct = hits.select("source", "ip", "family", "hi", "lo").distinct()
+    by = prefixes.by if isinstance(prefixes, Owners) else ()
+    distinct = hits.select(*by, "source", "ip", "family", "hi", "lo").distinct()
     owned = attribute(distinct, prefixes, rule="first")
     return owned.filter(F.col("org").isNotNull()).select("source", "ip", "family", "hi", "lo", "org")
 

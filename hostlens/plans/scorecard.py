@@ -46,6 +46,9 @@ class Scorecard:
     in capacity) and ``min_domains`` (domains on an address for it to count
     as shared hosting)."""
 
+    by: tuple[str, ...] = ()
+    """Columns that keep prefix lists apart, such as the date they hold for."""
+
     def __init__(
         self,
         dns_lines: DataFrame,
@@ -174,12 +177,12 @@ class Scorecard:
     @cached_property
     def longest_owners(self) -> Owners:
         """Prefix owners under the longest-prefix rule, saved once per run."""
-        return prepare_owners(self.prefixes, "longest", f"{self.work_dir}/owners_longest")
+        return prepare_owners(self.prefixes, "longest", f"{self.work_dir}/owners_longest", by=self.by)
 
     @cached_property
     def first_owners(self) -> Owners:
         """Prefix owners under the first-listed rule, saved once per run."""
-        return prepare_owners(self.prefixes, "first", f"{self.work_dir}/owners_first")
+        return prepare_owners(self.prefixes, "first", f"{self.work_dir}/owners_first", by=self.by)
 
     def owners(self, rule: str) -> Owners:
         return self.longest_owners if rule == "longest" else self.first_owners

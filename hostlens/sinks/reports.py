@@ -33,6 +33,12 @@ def write_report(df: DataFrame, path: str, sep: str = ",") -> None:
     _flat(df).write.mode("overwrite").options(**CSV_OPTIONS, header=True, sep=sep).csv(path)
 
 
+def write_report_by(df: DataFrame, path: str, column: str, sep: str = ",") -> None:
+    """Write one report per value of ``column``, each in the folder ``<column>=<value>``, replacing ``path`` whole."""
+    parts = _flat(df).repartition(column).sortWithinPartitions(column, *[c for c in df.columns if c != column][:1])
+    parts.write.mode("overwrite").partitionBy(column).options(**CSV_OPTIONS, header=True, sep=sep).csv(path)
+
+
 def write_reports(orgs: DataFrame, capacity: DataFrame, abuse: DataFrame, merged: DataFrame, path: str) -> DataFrame:
     """Write the four reports under ``path``; return one row per report with
     its folder, row count and column list."""

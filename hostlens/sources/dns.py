@@ -16,7 +16,8 @@ def parse_passive_dns(dns_lines: DataFrame, exact_rdata: bool = True) -> DataFra
     Besides the public columns of :func:`read_passive_dns` this keeps the
     fields later jobs need: ``rrname_kind`` (JSON type of ``rrname``),
     ``rrname_truthy`` (a non-empty / non-zero value), ``time_last`` (integer
-    epoch seconds or null) and the raw ``line``.
+    epoch seconds or null), ``observed_at`` (``time_last`` if it is a JSON
+    number, else the time the line arrived) and the raw ``line``.
 
     With ``exact_rdata=False`` an all-scalar rdata array is read in one cast,
     which renders numbers and booleans as text instead of dropping them; jobs
@@ -55,6 +56,8 @@ def parse_passive_dns(dns_lines: DataFrame, exact_rdata: bool = True) -> DataFra
         .when(rdata_kind == "STRING", F.array(json_string(F.col("_v"), "$.rdata")))
         .otherwise(F.array().cast("array<string>"))
     )
+    seen = F.try_variant_get("_v", "$.time_last", "variant")
+    seen_kind = json_type(seen)
     return typed.select(
         "line_id",
         "src_file",
@@ -68,6 +71,9 @@ def parse_passive_dns(dns_lines: DataFrame, exact_rdata: bool = True) -> DataFra
         F.when(F.col("is_object"), rr_kind).alias("rrname_kind"),
         F.when(F.col("is_object"), truthy).otherwise(F.lit(False)).alias("rrname_truthy"),
         F.when(F.col("is_object"), json_integer(F.col("_v"), "$.time_last")).alias("time_last"),
+        F.when(F.col("is_object") & seen_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(seen, "$", "bigint"))
+        .otherwise(F.unix_seconds("loaded_at"))
+        .alias("observed_at"),
     )
 
 
