@@ -12,6 +12,8 @@ the saved copy.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,8 @@ from hostlens.sources.stage import read_stage_pairs as _read_stage_pairs
 from hostlens.sources.suffixes import read_suffix_rules as _read_suffix_rules
 from hostlens.sources.tables import read_table
 
+log = logging.getLogger("hostlens")
+
 # The standard run reports every org with at least one domain occurrence
 # (the library's own default threshold is 100).
 SHIPPED_THRESHOLD = 1
@@ -56,59 +60,90 @@ def _card(spark: SparkSession, folder: str, **kw) -> Scorecard:
 def provider_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The merged per-provider report of a whole run (steps 1 to 6).
 
-    Every step's output is saved under the run folder, and the four reports
-    and the DNS quality report are written there as delimited text."""
+    Every step's output is saved under the run folder. Stage files and reports are
+    written as text, replacing those of earlier runs."""
     card = _card(spark, folder)
-    card.write_outputs(f"{card.work_dir}/outputs")
+    card.write_outputs(outputs_folder(spark, "scorecard", folder))
     return card.merged
 
 
 def extract_domain_ip_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Step 1: one (registrable domain, IPv4 address) row per valid address."""
-    return _card(spark, folder).pairs.select("src_file", "line_id", "domain", "ip")
+    """Step 1: one (registrable domain, IPv4 address) row per valid address.
+
+    Writes the pairs of each source file and its quality counts as text."""
+    card, out = _card(spark, folder), outputs_folder(spark, "pairs", folder)
+    stage_sink.write_text(stage_sink.pair_lines(card.pairs), f"{out}/pairs", "gzip")
+    report_sink.write_report(dom.extract_quality_report(card.classified), f"{out}/quality")
+    return card.pairs.select("src_file", "line_id", "domain", "ip")
 
 
 def attribute_longest_prefix(spark: SparkSession, folder: str) -> DataFrame:
-    """Step 2: each pair with its most specific provider, or UNKNOWN."""
-    return _card(spark, folder).triplets.select("src_file", "line_id", "domain", "ip", "org")
+    """Step 2: each pair with its most specific provider, or UNKNOWN.
+
+    Writes the triplets of each source file and its quality counts as text."""
+    card = _card(spark, folder)
+    _write_triplets(card.triplets, met.ownership_counts(card.triplets), outputs_folder(spark, "triplets", folder))
+    return card.triplets.select("src_file", "line_id", "domain", "ip", "org")
+
+
+def _write_triplets(triplets: DataFrame, quality: DataFrame, out: str) -> None:
+    stage_sink.write_text(stage_sink.triplet_lines(triplets), f"{out}/triplets")
+    report_sink.write_report(quality, f"{out}/quality")
+
+
+def _written(report: DataFrame, name: str, folder: str, sep: str = ",") -> DataFrame:
+    """Write a step's report as delimited text, replacing that of an earlier run."""
+    report_sink.write_report(report, f"{outputs_folder(report.sparkSession, 'reports', folder)}/{name}", sep)
+    return report
 
 
 def orgs_over_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Step 3: orgs with enough domain occurrences, with their prefix lists."""
-    return _card(spark, folder).orgs
+    return _written(_card(spark, folder).orgs, "orgs", folder, "|")
 
 
 def address_capacity(spark: SparkSession, folder: str) -> DataFrame:
     """Step 4: prefix count, owned IPv4 addresses and domains per address."""
-    return _card(spark, folder).capacity
+    return _written(_card(spark, folder).capacity, "capacity", folder)
 
 
 def address_capacity_ipv6(spark: SparkSession, folder: str) -> DataFrame:
     """Step 4 counting IPv6 prefixes too (exact 38-digit totals)."""
-    return _card(spark, folder, include_ipv6=True).capacity
+    return _written(_card(spark, folder, include_ipv6=True).capacity, "capacity_ipv6", folder)
 
 
 def abuse_report(spark: SparkSession, folder: str) -> DataFrame:
     """Step 5: per-provider abuse counts beside the capacity columns."""
-    return _card(spark, folder).abuse
+    return _written(_card(spark, folder).abuse, "abuse", folder)
 
 
 def merge_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Step 6: capacity and abuse reports joined on organization."""
-    return _card(spark, folder).merged
+    return _written(_card(spark, folder).merged, "merged", folder)
 
 
 def enrich_saved_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Restart at step 2 from saved pair files."""
-    return _card(spark, folder).saved_triplets.select("src_file", "line_id", "domain", "ip", "org")
+    """Restart at step 2 from saved pair files.
+
+    Writes the triplets of each saved file and its quality counts as text."""
+    card = _card(spark, folder)
+    _write_triplets(card.saved_triplets, card.enrich_quality, outputs_folder(spark, "saved-triplets", folder))
+    return card.saved_triplets.select("src_file", "line_id", "domain", "ip", "org")
 
 
 # -- Readers --------------------------------------------------------------------
 
 
 def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    """Every configured feed's records, one row per record and address."""
-    return _card(spark, folder).hits.select("source", "src_file", "domain", "ip", "timestamp")
+    """Every configured feed's records, one row per record and address.
+
+    Files that give no record are logged and written as a report."""
+    card = _card(spark, folder)
+    unread = save_and_reload(fd.files_without_records(card.feed_lines, card.feed_records_table, card.feed_entries), f"{card.work_dir}/unread")
+    report_sink.write_report(unread, f"{outputs_folder(spark, 'feeds', folder)}/files_without_records")
+    for file in unread.orderBy("src_file").limit(20).collect():
+        log.warning("feed %s: no record in %s (%d lines)", file.source, file.src_file, file.lines)
+    return card.hits.select("source", "src_file", "domain", "ip", "timestamp")
 
 
 def read_passive_dns(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,7 +239,10 @@ def explode_ip_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_prefixes(spark: SparkSession, folder: str) -> DataFrame:
-    return pre.explode_prefixes(_card(spark, folder).provider_rows)
+    """Provider range cells as a table of prefixes; entries that are none are written as a report."""
+    rows = _card(spark, folder).provider_rows
+    report_sink.write_report(pre.dropped_range_entries(rows), f"{outputs_folder(spark, 'prefixes', folder)}/dropped_entries")
+    return pre.explode_prefixes(rows)
 
 
 def normalize_org_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,13 +266,13 @@ def provider_metadata(spark: SparkSession, folder: str) -> DataFrame:
 def write_stage_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write pair and triplet stage files; return the lines written."""
     card = _card(spark, folder)
-    return stage_sink.write_stage_text(card.pairs, card.triplets, f"{card.work_dir}/stage_text")
+    return stage_sink.write_stage_text(card.pairs, card.triplets, outputs_folder(spark, "stage-text", folder))
 
 
 def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the four reports as delimited text; return what was written."""
     card = _card(spark, folder)
-    return report_sink.write_reports(card.orgs, card.capacity, card.abuse, card.merged, f"{card.work_dir}/reports")
+    return report_sink.write_reports(card.orgs, card.capacity, card.abuse, card.merged, outputs_folder(spark, "reports", folder))
 
 
 # -- Joins and aggregates -----------------------------------------------------------
@@ -309,11 +347,10 @@ def domain_occurrences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_dns_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return (
-        _card(spark, folder)
-        .classified.filter(F.col("reason").isNotNull())
-        .select("line_id", "src_file", "reason", "line")
-    )
+    """DNS lines that give no pair, with the reason; also written as a table of their own."""
+    rejected = _card(spark, folder).classified.where("reason is not null").select("line_id", "src_file", "reason", "line")
+    rejected.write.mode("overwrite").parquet(f"{outputs_folder(spark, 'quarantine', folder)}/dns_lines")
+    return rejected
 
 
 def quarantine_feed_lines(spark: SparkSession, folder: str) -> DataFrame:

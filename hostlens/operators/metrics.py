@@ -38,6 +38,13 @@ def domain_occurrences(triplets: DataFrame) -> DataFrame:
     )
 
 
+def ownership_counts(triplets: DataFrame) -> DataFrame:
+    """Per source file: triplets written and how many have no owner."""
+    return triplets.groupBy("src_file").agg(
+        F.count(F.lit(1)).cast("bigint").alias("written"), F.count_if(F.col("org") == UNKNOWN).cast("bigint").alias("missing_ip")
+    )
+
+
 def distinct_domains(triplets: DataFrame) -> DataFrame:
     """Per org: distinct registrable domains and occurrences."""
     t = triplets.filter(

@@ -19,7 +19,7 @@ PREFIX_COLUMNS = ("org", "org_ord", "cidr", "family", "plen", "hi", "lo")
 
 def _range_items() -> Column:
     """Entries of the ranges cell. In free text, brackets, semicolons and full stops end an entry too."""
-    return list_items(F.regexp_replace(F.coalesce("ranges", F.lit("")), r"[();<>]|\.(?=\s|$)", " "))
+    return list_items(F.regexp_replace(F.coalesce("ranges", F.lit("")), r"[()\[\];<>]|\.(?=\s|$)", " "))
 
 
 def _entries(rows: DataFrame) -> DataFrame:

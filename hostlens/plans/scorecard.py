@@ -16,6 +16,7 @@ everything else runs when a result is collected or written.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from hostlens.operators import prefixes as pre
 from hostlens.operators import reports as rep
 from hostlens.operators.attribution import UNKNOWN, Owners, attribute, prepare_owners
 from hostlens.plans.sizing import is_saved, run_folder, save_and_reload
+from hostlens.sinks.reports import write_report, write_reports
+from hostlens.sinks.stage import write_stage_text
 from hostlens.sources import feeds as fd
 from hostlens.sources.files import matching_files, number_lines, read_lines
 from hostlens.sources.providers import read_provider_ranges
@@ -98,11 +101,21 @@ class Scorecard:
             return spark.read.parquet(path)
         return save_and_reload(df, path)
 
+    def prepare(self) -> None:
+        """Read the feeds while the DNS lines are extracted and attributed.
+
+        Each step has small jobs between its large ones, so one alone leaves cores
+        idle. The two chains share no step, so each is built by one thread only."""
+        chains = ("hits",), ("provider_rows", "first_owners", "longest_owners", "union", "pairs", "triplets")
+        with ThreadPoolExecutor(len(chains)) as pool:
+            list(pool.map(lambda chain: [getattr(self, step) for step in chain], chains))
+
     def write_outputs(self, folder: str) -> DataFrame:
-        """Write the orgs, capacity, abuse and merged reports as delimited
-        text and the DNS quality report, replacing earlier outputs whole;
-        return one row per report written."""
-        from hostlens.sinks.reports import write_report, write_reports
+        """Write pairs and triplets as stage files, the orgs, capacity, abuse and
+        merged reports as delimited text and the DNS quality report, replacing
+        earlier outputs whole; return one row per report written."""
+        self.prepare()
+        write_stage_text(self.pairs, self.triplets, f"{folder}/stage_text")
 
         written = write_reports(self.orgs, self.capacity, self.abuse, self.merged, f"{folder}/reports")
         write_report(dom.extract_quality_report(self.classified), f"{folder}/extract_quality")
@@ -268,6 +281,7 @@ class Scorecard:
 
     @cached_property
     def abuse(self) -> DataFrame:
+        self.prepare()
         report = rep.abuse_report(
             self.capacity, self.provider_orgs, self.ip_counts, self.totals, self.shared, self.feed_names
         )
@@ -314,10 +328,7 @@ class Scorecard:
             .groupBy("src_file")
             .agg(F.count(F.lit(1)).cast("bigint").alias("errors"))
         )
-        written = self.saved_triplets.groupBy("src_file").agg(
-            F.count(F.lit(1)).cast("bigint").alias("written"),
-            F.count_if(F.col("org") == UNKNOWN).cast("bigint").alias("missing_ip"),
-        )
+        written = met.ownership_counts(self.saved_triplets)
         return (
             lines.join(written, "src_file", "left")
             .join(errors, "src_file", "left")

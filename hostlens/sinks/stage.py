@@ -3,7 +3,8 @@
 Pairs are written as gzipped ``domain|ip`` lines and triplets as plain
 ``domain | ip | org`` lines, one output per DNS source file.  Spark writes
 each output as a folder ``out_file=<name>`` of part files, so the write
-stays parallel however large one source file's output is.
+stays parallel however large one source file's output is. Small outputs
+have one part, large ones are split.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def triplet_lines(triplets: DataFrame) -> DataFrame:
 def write_text(lines: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``out_file, line`` rows as text partitioned by ``out_file``,
     replacing ``path`` whole, and return the rows read back."""
-    w = lines.write.mode("overwrite").partitionBy("out_file")
+    w = lines.hint("rebalance", "out_file").write.mode("overwrite").partitionBy("out_file")
     if compression:
         w = w.option("compression", compression)
     w.text(path)

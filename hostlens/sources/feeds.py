@@ -19,14 +19,16 @@ from __future__ import annotations
 import logging
 import re
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions.addresses import parse_ips_of, reuse, strip_ws
 from hostlens.functions.text import csv_fields, integer, json_integer, json_string, list_items
 from hostlens.functions.times import iso_epoch_seconds
+from hostlens.operators.running import running_total
 from hostlens.plans.sizing import broadcast_if_small
 
 log = logging.getLogger("hostlens")
@@ -477,10 +479,29 @@ def read_feed(feed_lines: DataFrame, name: str, path: str | None = None) -> Data
     return record_addresses(recs.select(*RECORD_COLUMNS))
 
 
+def files_without_records(feed_lines: DataFrame, records: DataFrame, entries: list[FeedEntry]) -> DataFrame:
+    """Delivered files of the configured feeds that have lines but gave no record: ``source, src_file, fetched_at, lines``.
+
+    These are files of another format, or damaged beyond use. They don't stop a
+    run; the other files of their feed still count."""
+    read = [lines_of(feed_lines, e.path).withColumn("source", F.lit(e.name)) for e in entries]
+    counted = [part.where(strip_ws("line") != "").groupBy("source", *FILE_KEYS).agg(F.count("*").alias("lines")) for part in read]
+    used = records.select("source", *FILE_KEYS).distinct()
+    return reduce(DataFrame.unionByName, counted).join(used, ["source", *FILE_KEYS], "left_anti")
+
+
 def record_positions(records: DataFrame) -> DataFrame:
     """``record_no`` renumbered 1.. within each delivered file."""
-    w = Window.partitionBy(*FILE_KEYS).orderBy("record_no", "line_id")
-    return records.withColumn("record_no", F.row_number().over(w).cast("bigint"))
+    # Records of JSON files are numbered by line and place in the line, those of others by line.
+    json_line = F.shiftright("record_no", 31)
+    line = F.when(json_line > 0, json_line).otherwise(F.col("record_no"))
+    numbered = running_total(records, list(FILE_KEYS), _part_of_file(line), ["record_no", "line_id"])
+    return numbered.withColumn("record_no", F.col("before") + 1).drop("before")
+
+
+def _part_of_file(line_no: Column) -> Column:
+    """Which stretch of 10,000 lines a line lies in, so that no task numbers a whole file."""
+    return F.floor(line_no / 10_000)
 
 
 # ---------------------------------------------------------------------------
@@ -505,10 +526,8 @@ def json_feed_records(feed_lines: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    w = Window.partitionBy(*FILE_KEYS).orderBy("line_no", "idx")
-    return out.select(
-        "src_file", (F.row_number().over(w) - 1).cast("bigint").alias("position"), "record"
-    )
+    numbered = running_total(out, list(FILE_KEYS), _part_of_file(F.col("line_no")), ["line_no", "idx"])
+    return numbered.select("src_file", F.col("before").alias("position"), "record")
 
 
 def apwg_address_lists(feed_lines: DataFrame, path: str | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ def _fields(line: Column, pipe: Column) -> Column:
 
 def _alias_index(fields: Column, aliases) -> Column:
     """0-based index of the first alias present in a header, else null."""
-    norm = F.transform(fields, lambda f: F.lower(strip_ws(f)))
+    norm = F.transform(fields, lambda f: F.lower(normalize_org_name(f)))
     found = [F.nullif(F.array_position(norm, a), F.lit(0)) for a in aliases]
     return (F.coalesce(*found) - 1).cast("int")
 

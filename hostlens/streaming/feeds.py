@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from hostlens.operators.attribution import attribute
 from hostlens.operators.prefixes import attribution_prefixes
 from hostlens.operators.reports import feed_ip_counts
-from hostlens.plans.sizing import run_folder, save_and_reload
+from hostlens.plans.sizing import outputs_folder, save_and_reload
 from hostlens.sources import feeds as fd
 from hostlens.sources.providers import read_provider_ranges
 from hostlens.sources.tables import read_table
@@ -62,8 +62,8 @@ def run_feed_count_stream(
 
 def feed_stream_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-provider feed counts kept by the streaming job once every feed
-    line in ``folder`` has arrived."""
-    out = run_folder(spark, "feed-stream")
+    line in ``folder`` has arrived.  A later call goes on where this one ended."""
+    out = outputs_folder(spark, "feed-stream", folder)
     entries = fd.configured_feeds(read_table(spark, folder, "feed_config"))
     prefixes = save_and_reload(
         attribution_prefixes(read_provider_ranges(read_table(spark, folder, "provider_lines"))), f"{out}/prefixes"
