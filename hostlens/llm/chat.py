@@ -37,14 +37,32 @@ def text_part(text: Column) -> Column:
 
 
 def _visit(part: Column) -> Column:
-    """What a content part becomes: its string in the text, and the tokens that a model puts in its place."""
+    """What a content part becomes: its text, or a placeholder and the tokens that a model puts in its place."""
     patches = F.ceil(part["width"] / PATCH) * F.ceil(part["height"] / PATCH)
     tokens = {"image": patches, "audio": F.ceil(part["seconds"] * AUDIO_TOKENS), "document": part["pages"] * PAGE_TOKENS}
-    string, count = F.coalesce(escape(part["text"]), F.lit("")), F.lit(0).cast("long")
+    placeholder, count = F.lit(None).cast("string"), F.lit(0).cast("long")
     for kind, n in tokens.items():
-        string = F.when(part["type"] == kind, F.lit(f"<|{kind}|>")).otherwise(string)
+        placeholder = F.when(part["type"] == kind, F.lit(f"<|{kind}|>")).otherwise(placeholder)
         count = F.when(part["type"] == kind, F.greatest(F.coalesce(n.cast("long"), F.lit(1)), F.lit(1))).otherwise(count)
-    return F.struct(string.alias("string"), part["type"].alias("type"), part["ref"].alias("ref"), count.alias("tokens"))
+    text = F.coalesce(part["text"], F.lit("")).alias("text")
+    return F.struct(text, placeholder.alias("placeholder"), part["type"].alias("type"), part["ref"].alias("ref"), count.alias("tokens"))
+
+
+def _body(parts: Column) -> Column:
+    """Visited parts as one string.
+
+    Neighbouring texts are joined before they are escaped, or else a control
+    string that is split over two of them would come back to life."""
+
+    def state(done: Column, text: Column) -> Column:
+        return F.struct(done.alias("done"), text.alias("text"))
+
+    def add(so_far: Column, part: Column) -> Column:
+        placed = F.concat(so_far["done"], escape(so_far["text"]), part["placeholder"])
+        joined = state(so_far["done"], F.concat(so_far["text"], part["text"]))
+        return F.when(part["placeholder"].isNull(), joined).otherwise(state(placed, F.lit("")))
+
+    return F.aggregate(parts, state(F.lit(""), F.lit("")), add, lambda end: F.concat(end["done"], escape(end["text"])))
 
 
 def format_chat(turns: DataFrame) -> DataFrame:
@@ -67,7 +85,7 @@ def format_chat(turns: DataFrame) -> DataFrame:
         head.alias("head"),
         F.transform(F.coalesce("content", F.array().cast(f"array<{PART}>")), _visit).alias("parts"),
     )
-    visited = visited.withColumn("body", F.array_join(F.col("parts.string"), ""))
+    visited = visited.withColumn("body", _body(F.col("parts")))
     length = F.length("head") + F.length("body") + len(END) + 1
     before = F.sum(length).over(Window.partitionBy("conv_id").orderBy("at")) - length
     start = before + F.length("head")
