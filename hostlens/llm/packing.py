@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,7 @@ from hostlens.plans.sizing import run_folder, save_and_reload
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """How the vocabulary's texts are split before byte pairs merge."""
+LONG_SPACE = re.compile(r"\s{10000}")
 
 BUCKETS = 16
 STEP = 8
@@ -70,6 +73,15 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     )
 
 
+def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Token ids of a text. White space too long for the splitting pattern is encoded in stretches."""
+    try:
+        return encoding.encode_to_numpy(text)
+    except ValueError:
+        cuts = [0, *(space.end() for space in LONG_SPACE.finditer(text)), len(text)]
+        return np.concatenate([encoding.encode_to_numpy(text[a:b]) for a, b in pairwise(cuts)])
+
+
 def tokenize(documents: DataFrame, vocabulary: str, context: int = CONTEXT) -> DataFrame:
     """Every document as rows of at most ``context`` token ids: columns doc_id, part, tokens.
 
@@ -84,7 +96,7 @@ def tokenize(documents: DataFrame, vocabulary: str, context: int = CONTEXT) -> D
         encoding = _encoding(ranks)
         end = encoding.max_token_value + 1
         for part in text_slices(batches, "text"):
-            texts = [encoding.encode_to_numpy(text or "") for text in part.column("text").to_pylist()]
+            texts = [_encode(encoding, text or "") for text in part.column("text").to_pylist()]
             sizes = np.array([len(x) + 1 for x in texts])
             pieces = -(-sizes // context)
             row = np.repeat(np.arange(len(texts)), pieces)

@@ -26,3 +26,12 @@ def test_documents_without_id_or_with_a_repeated_id(spark):
     kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert kept.columns == ["doc_id", "text"]
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == list(zip(texts, [None, None, 2, 2, 3], strict=True))
+
+
+def test_extra_and_missing_columns(spark):
+    rows = [(k, f"document {k} " * 9 + "\nshared line of some words", "x", k) for k in range(3)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, kept string, groups int")
+    lines = corpus_pipeline.drop_repeated_lines(spark, documents, "")
+    one = corpus_pipeline.keep_one_of_each_group(spark, lines, "")
+    assert lines.columns == one.columns == documents.columns
+    assert one.count() == 3 and sum("shared" in r.text for r in one.collect()) == 1

@@ -29,7 +29,7 @@ def test_boundaries_minimise_padding():
 
 
 def test_batches_hold_every_token_once(spark):
-    texts = {1: "one two three", 2: "", 3: None, 4: "long words " * 4000, 5: " " * 50_000, 6: "é" * 9000, 7: "one two three"}
+    texts = {1: "one two three", 2: "", 3: None, 4: "long words " * 4000, 5: " " * 50_000, 6: "é" * 9000, 8: "a" + " " * 1_000_000 + "\n b", 7: "one two three"}
     documents = spark.createDataFrame([(k, v, 0) for k, v in texts.items()], "doc_id long, text string, tokens int")
     rows = pack(documents, default_vocabulary(), buckets=3, context=512, batch_tokens=2048).toPandas()
     with open(default_vocabulary(), "rb") as file:
