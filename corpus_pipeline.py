@@ -27,7 +27,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that an earlier document has; those with nothing left go. ``n_chars`` follows the text."""
     left = remove_repeated_lines(docs.where("length(text) > 0")).where("length(trim(text)) > 0")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,7 +40,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
         docs = docs.dropDuplicates(["doc_id", "text"])
     own = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
     groups = near_duplicates(docs.select(own.alias("doc_id"), "text")).where("doc_id = component_id")
-    return docs.join(groups.select(F.col("doc_id").alias("kept")), own == F.col("kept")).drop("kept")
+    key = F.struct(F.col("docs.doc_id"), F.xxhash64("docs.text").alias("text_key"))
+    return docs.alias("docs").join(groups.alias("groups"), key == F.col("groups.doc_id"), "left_semi")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
