@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hostlens.operators.running import running_total
 from hostlens.plans.sizing import run_folder, save_and_reload
 
 BLOCK_WORDS = 4096
@@ -94,7 +95,7 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int = BLO
     repeated = documents.where("size > 0").join(plan, "source_no").select("source_no", "row", "size", "source_size", "wanted", "order", passes)
     shuffled = repeated.withColumn("order", F.xxhash64("order", "pass", F.lit(seed)))
     buckets = math.isqrt(documents.count()) + 1
-    placed = running_total(shuffled, ["source_no", "pass"], F.pmod("order", F.lit(buckets)), ["order", "row"], "size")
+    placed = running_total(shuffled, ["source_no", "pass"], F.pmod("order", F.lit(buckets)), ["order", "row"], F.col("size"))
     begin = F.col("pass") * F.col("source_size") + F.col("before")
     placed = placed.withColumn("begin", begin).withColumn("end", F.least(begin + F.col("size"), "wanted")).where("begin < end")
     cut = placed.withColumn("rank", F.explode(F.expr(f"sequence(begin div {block_words}, (end - 1) div {block_words})")))
@@ -113,7 +114,7 @@ def _slots(spark: SparkSession, plan: DataFrame) -> DataFrame:
     total, sources = plan.agg(F.sum("blocks"), F.count("*")).first()
     bits = max(1, (2 * (total or 0)).bit_length())
     cells = 1 << min(bits, max(10, sources.bit_length()))
-    by_source = running_total(plan, [], F.pmod(F.xxhash64("source_no"), F.lit(64)), ["source_no"], "blocks")
+    by_source = running_total(plan, [], F.pmod(F.xxhash64("source_no"), F.lit(64)), ["source_no"], F.col("blocks"))
     edge = f"cast(cast({{}} as decimal(38, 0)) * {1 << bits} div {total or 1} as long)"
     shares = by_source.withColumn("low", F.expr(edge.format("before"))).withColumn("high", F.expr(edge.format("before + blocks")))
     cell = F.explode(F.expr(f"sequence(low div {(1 << bits) // cells}, (high - 1) div {(1 << bits) // cells})"))
@@ -121,18 +122,7 @@ def _slots(spark: SparkSession, plan: DataFrame) -> DataFrame:
     point = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long")
     points = spark.range(1 << bits).select(F.col("id").alias("slot"), point.alias("point"))
     points = points.withColumn("cell", F.expr(f"point div {(1 << bits) // cells}"))
-    owned = points.join(shares, "cell").where("point >= low and point < high").withColumn("one", F.lit(1))
+    owned = points.join(shares, "cell").where("point >= low and point < high")
     stretch = math.isqrt(1 << bits) + 1
-    ranked = running_total(owned, ["source_no"], F.expr(f"slot div {stretch}"), ["slot"], "one")
+    ranked = running_total(owned, ["source_no"], F.expr(f"slot div {stretch}"), ["slot"])
     return ranked.where("before < blocks").select("slot", "source_no", F.col("before").alias("rank"))
-
-
-def running_total(table: DataFrame, group: list[str], bucket: Column, order: list[str], value: str) -> DataFrame:
-    """``table`` with ``before``: the sum of ``value`` over earlier rows of the group, by bucket, then ``order``."""
-    table = table.withColumn("bucket", bucket)
-    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sums = table.groupBy(*group, "bucket").agg(F.sum(value).alias("sum"))
-    sums = sums.select(*group, "bucket", F.coalesce(F.sum("sum").over(earlier.partitionBy(*group)), F.lit(0)).alias("so_far"))
-    inside = Window.partitionBy(*group, "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = table.withColumn("within", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-    return within.join(sums, [*group, "bucket"]).withColumn("before", F.col("within") + F.col("so_far")).drop("bucket", "within", "so_far")

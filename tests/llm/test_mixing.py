@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from hostlens.llm.mixing import mix_sources, running_total, source_targets, words_taken
+from hostlens.llm.mixing import mix_sources, source_targets, words_taken
 
 
 def plain_targets(sizes, weights, total):
@@ -70,12 +70,6 @@ def test_slots_are_spread_evenly(spark):
     assert set(covered.values()) == {2} and len(covered) == 1000
 
 
-def test_running_total(spark):
-    rows = [(k % 3, k * k % 17, k) for k in range(200)]
-    found = running_total(spark.createDataFrame(rows, "g int, v long, k long"), ["g"], F.expr("k div 14"), ["k"], "v").collect()
-    assert all(r.before == sum(v for g, v, k in rows if g == r.g and k < r.k) for r in found) and len(found) == 200
-
-
 def test_nothing_to_mix(spark):
     assert words_taken(spark.createDataFrame([], "doc_id long, source string, text string"), (1,)).count() == 0
     blank = words_taken(spark.createDataFrame([(1, "a", " "), (2, None, None)], "doc_id long, source string, text string"), (1,))
