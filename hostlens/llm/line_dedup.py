@@ -94,7 +94,8 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
             # Where one word more is too much of a difference, only equal sets are similar.
             rare &= (100 * lines.sizes >= percent * (lines.sizes + 1))[lines.lines]
             # A word that occurs once in the whole table leads to no other line.
-            rare &= counts[bucket(lines.hashes[order])] > 1
+            once = counts[bucket(lines.hashes[order])] == 1
+            rare &= ~once
             prefix = np.bincount(lines.lines[rare], minlength=len(lines.rows))
             # Lines without an entry in the join need no bit map.
             signatures, keep = lines.signatures() * (prefix > 0)[:, None], pa.array(lines.sizes > 0)
@@ -104,24 +105,27 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
                 pa.array(lines.numbers),
                 pa.array(lines.keys()),
                 pa.array(lines.sizes),
+                pa.array(np.bincount(lines.lines[once], minlength=len(lines.rows))),
                 pa.array(signatures[:, 0]),
                 pa.array(signatures[:, 1]),
                 _lists(lines.hashes[order[rare]], prefix),
             ]
-            names = ["doc_id", "text_key", "line", "key", "size", "map0", "map1", "rare"]
+            names = ["doc_id", "text_key", "line", "key", "size", "once", "map0", "map1", "rare"]
             yield pa.RecordBatch.from_arrays([x.filter(keep) for x in arrays], names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text_key long, line long, key long, size long, map0 long, map1 long, rare array<long>"
+    schema = f"doc_id {kind}, text_key long, line long, key long, size long, once long, map0 long, map1 long, rare array<long>"
     described = save_and_reload(documents.select("doc_id", "text_key", "text").mapInArrow(describe, schema), f"{folder}/described")
 
     # Equal sets are one set from here on, which stands where its first line stands.
     place = F.struct("doc_id", "text_key", "line")
-    classes = described.groupBy("key", "size", "map0", "map1").agg(
+    classes = described.groupBy("key", "size", "once", "map0", "map1").agg(
         F.min(place).alias("first"), F.first("rare").alias("rare"), F.count("*").alias("lines")
     )
     classes = save_and_reload(classes, f"{folder}/classes")
-    entries = classes.select("first", "key", "size", "map0", "map1", F.posexplode("rare").alias("at", "word"))
+    # Words that occur once stand before all others, so ``after`` counts the words from this one on.
+    entries = classes.select("first", "key", "size", "once", "map0", "map1", F.posexplode("rare").alias("at", "word"))
+    entries = entries.withColumn("after", F.col("size") - F.col("once") - F.col("at")).drop("once")
 
     # Most near copies are settled against the first line that shares a rare word, so no group is paired up in full.
     own = [F.col(c).alias(f"{c}_b") for c in entries.columns]
@@ -131,7 +135,12 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     settled = save_and_reload(_late(documents, led, percent), f"{folder}/settled")
     rest = entries.join(broadcast_if_small(settled, "settled lines"), "key", "left_anti").select(own)
     earlier = entries.select([F.col(c).alias(f"{c}_a") for c in entries.columns])
-    late = settled.unionByName(_late(documents, earlier.join(rest, (F.col("word_a") == F.col("word_b")) & _close(percent)), percent))
+    # The smaller of two similar sets shares one of its very rarest words. Lines of one template differ in just
+    # those, so its common words, which only the larger set looks up, pair no such lines.
+    same_word = (F.col("word_a") == F.col("word_b")) & _close(percent)
+    smaller_first = earlier.where(_leading("a", percent)).join(rest, same_word & F.expr("size_a <= size_b"))
+    larger_first = earlier.join(rest.where(_leading("b", percent)), same_word & F.expr("size_a > size_b"))
+    late = settled.unionByName(_late(documents, smaller_first.unionByName(larger_first), percent))
 
     verdict = classes.select("key", "first", "lines").join(late.withColumn("late", F.lit(True)), "key", "left")
     return (
@@ -159,6 +168,11 @@ def _late(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return _verified(documents, pairs, percent).select(F.col("b").alias("key")).distinct()
 
 
+def _leading(side: str, percent: int) -> Column:
+    """Whether a set of at least this size can be similar if this is the rarest word that the two share."""
+    return F.expr(f"{100 + percent} * after_{side} >= {2 * percent} * size_{side}")
+
+
 def _close(percent: int) -> Column:
     """Whether a stands before b and the length, position and bit-map filters let the two be similar."""
     needed = f"({percent} * (size_a + size_b))"  # overlap * (100 + percent) has to reach this
@@ -166,7 +180,7 @@ def _close(percent: int) -> Column:
     return F.expr(
         f"""first_a < first_b
         AND 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)
-        AND {100 + percent} * (least(at_a, at_b) + least(size_a - at_a, size_b - at_b)) >= {needed}
+        AND {100 + percent} * (least(at_a, at_b) + least(after_a, after_b)) >= {needed}
         AND {100 + percent} * (size_a + size_b - {flipped}) >= 2 * {needed}"""
     )
 
