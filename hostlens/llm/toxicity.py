@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm.labelled import SAMPLE_ROWS, held_out, labelled_sample
-from hostlens.llm.words import Words, mix64, text_bytes, text_slices
+from hostlens.llm.words import Words, mix64, span_hashes, text_data, text_slices
 
 STEM_BYTES = (5, 7, 9)
 """A word not seen in training is judged by its longest known beginning of these lengths."""
@@ -132,8 +132,9 @@ def passages(
 
 
 def _calibration_share(texts: pa.Array) -> np.ndarray:
-    """True for about a fifth of the texts, chosen by length."""
-    return mix64(text_bytes(texts).astype(np.uint64)) % np.uint64(5) == 0
+    """True for about a fifth of the texts, chosen by a hash of the text."""
+    data, offsets = text_data(texts)
+    return span_hashes(data + np.uint64(1), offsets[:-1], offsets[1:]) % np.uint64(5) == 0
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:

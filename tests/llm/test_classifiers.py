@@ -99,6 +99,14 @@ def test_odd_rows_are_scored_too(tables):
     assert quality.where("score is null or score < 0 or score > 1").count() == 0
 
 
+def test_texts_of_one_length_are_told_apart(spark):
+    rows = [(i, f"{INSULT if i % 3 == 0 else CLEAN:90.90}{i:4}") for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(documents, fit_toxicity(documents, labels)).collect()}
+    assert all((scores[i] > 0.5) == (i % 3 == 0) for i in range(300))
+
+
 def test_rejected_documents_go_and_the_rest_stay_unchanged(tables):
     documents, labels = tables
     model = fit_quality(documents, labels)
