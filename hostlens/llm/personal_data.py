@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterable, Iterator
+from copy import copy
 from functools import lru_cache
 
 import numpy as np
@@ -63,37 +65,82 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+GIVEN_NAMES = (
+    "Ahmed Ali Amina Ana Andrew Anna Antonio Carlos Charlotte Daniel David Elena Emily Emma Fatima Hannah Hans Hiroshi Ivan James Jean John "
+    "José Joseph Juan Julia Karen Kofi Laura Linda Luis Maria Mary Mei Michael Mohammed Nadia Olga Omar Patricia Paul Pedro Peter Pierre "
+    "Priya Rahul Robert Sarah Sofia Susan Thomas William Yuki Zoë"
+).split()
+"""Common given names, a hint to the model."""
+
+# G: a common given name, F: any given name, L: a family name, S: a secret, w: a word, W: a word with a capital.
+_FRAMES = """My name is F L and I live here.
+w w my name is F L w
+Please contact Mr. L about the w.
+Dear Mrs. L, thank you for your w.
+Dear F, w w w
+Signed by Dr. F L on Monday.
+The patient F L, born in spring, was w today.
+Contact: F L for details
+Kind regards, F L
+w w G L w w w.
+G L w the w w.
+w w. G L w w
+w w to G and w w.
+token = S
+Set api_key = S before you start.
+w w password: S
+secret = S and then w the w
+The token is passed to the w, which reads one w.
+The General Public License applies to this W.
+Is this the way to the Old Town Hall? Yes.
+He said that my name is nothing new.
+My w is w w. The name is w w.
+Please contact the W w about w.
+Dear w, w w
+Version 2.0 of 2021 has 14 parts and 3.5 pages
+One | Two | Three | Four | 5 | six
+The The The The The
+W W W W
+commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b fixes the w
+W w w w w. W w, w w w. W w w!
+W. W w w W w w. W
+w w W w w w W w, w W. W w
+W w the W of W w and W W w.""".splitlines()
+
+
 def training_sentences() -> list[tuple[str, str]]:
-    """A small labelled table: sentences, and for each word o (other), n (name) or s (secret). All of it is invented."""
-    first, last = ["Anna", "Omar", "Li", "Maria", "John", "Zoë", "Priya"], ["Keller", "Haddad", "Wong", "Silva", "O'Neil", "Brown-Lee"]
+    """A labelled table: sentences, and for each word o (other), n (name) or s (secret).
+
+    All of it is made up. Most words are random syllables, so that the model
+    learns from what stands around a word, not from the word itself.
+    """
+    rng = random.Random(4)
     secrets = ['"9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"', "'ghx_A81kd93LLs02mQz7'", "Tr0ub4dor&3xyz9", '"0b7e33c1d2aa4f6e8b90"']
-    frames = [
-        "My name is F L and I live here.",
-        "Please contact Mr. L about the order.",
-        "Dear Mrs. L, thank you for your letter.",
-        "Signed by Dr. F L on Monday.",
-        "The patient F L, born in spring, was seen today.",
-        "Contact: F L for details",
-        "token = S",
-        "Set api_key = S before you start.",
-        "password: S",
-        "secret = S and then restart the service",
-        "The token is passed to the parser, which reads one word.",
-        "The General Public License applies to this Program.",
-        "Is this the way to the Old Town Hall? Yes.",
-        "He said that my name is nothing new.",
-        "THE WHOLE LINE IS IN CAPITALS!! AND LOUD!!",
-        "Version 2.0 of 2021 has 14 parts and 3.5 pages",
-        "One | Two | Three | Four | 5 | six",
-        "The The The The The",
-        "commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b fixes the build",
-    ]
+
+    def word() -> str:
+        return "".join(rng.choices(["an", "ber", "co", "di", "é", "ten", "lo", "ing", "o", "ü", "sh", "ra", "th"], k=rng.randint(1, 5)))
+
+    fill = {
+        "G": lambda: (rng.choice(GIVEN_NAMES), "n"),
+        "F": lambda: (rng.choice([rng.choice(GIVEN_NAMES), word().capitalize()]), "n"),
+        "L": lambda: (rng.choice(["", "", "", "O'", "Mc", word().capitalize() + "-"]) + word().capitalize(), "n"),
+        "S": lambda: (rng.choice(secrets), "s"),
+        "w": lambda: (word(), "o"),
+        "W": lambda: (word().capitalize(), "o"),
+    }
     rows = []
-    for frame in frames:
-        for k in range(12):
-            fill = {"F": (first[k % 7], "n"), "L": (last[k % 6], "n"), "S": (secrets[k % 4], "s")}
-            words = [(w.replace(w[0], fill[w[0]][0]), fill[w[0]][1]) if w.strip(",.") in fill else (w, "o") for w in frame.split()]
-            rows.append((" ".join(w for w, _ in words), "".join(label for _, label in words)))
+    for frame in _FRAMES:
+        for k in range(24):
+            words, labels = [], ""
+            for item in frame.split():
+                bare = item.rstrip(".,!")
+                text, label = fill[bare]() if bare in fill else (bare, "o")
+                words.append(text + item[len(bare) :])
+                labels += label
+            if "n" not in labels and "s" not in labels and k % 6 == 0:
+                mark = rng.choice(["", "!!", "###", ","])
+                words = [w.upper() + mark for w in words]
+            rows.append((" ".join(words), labels))
     return rows
 
 
@@ -101,11 +148,34 @@ _KIND = np.full(256, 4)  # other bytes
 for _k, _range in enumerate((range(0x61, 0x7B), range(0x41, 0x5B), range(0x30, 0x3A), range(0x80, 0x100))):
     _KIND[list(_range)] = _k
 _SHAPES = 5 * 32 * 4
+_PLACES = 4 * 32
 _ALNUM = _KIND < 4
 
 
+def _without_marks(words: Words) -> Words:
+    """The same words without the punctuation around them; those that are nothing else stay whole."""
+    inner = np.flatnonzero(_ALNUM[words.data])
+    first, end = np.searchsorted(inner, words.starts), np.searchsorted(inner, words.ends)
+    some = first < end
+    out = copy(words)
+    out.starts, out.ends = words.starts.copy(), words.ends.copy()
+    out.starts[some], out.ends[some] = inner[first[some]], inner[end[some] - 1] + 1
+    return out
+
+
+def _line_starts(words: Words) -> np.ndarray:
+    """Whether each word is the first of its line."""
+    breaks, rows = np.append(0, np.cumsum(words.data == 0x0A))[words.starts], words.rows()
+    return np.append(True, (breaks[1:] != breaks[:-1]) | (rows[1:] != rows[:-1]))[: len(words)]
+
+
 def _features(words: Words, known: np.ndarray) -> np.ndarray:
-    """Feature numbers of each word: its shape, whether it is a known word, and the known words before it."""
+    """Feature numbers of each word: its shape, its place, whether it is a known word, and the known words before it.
+
+    The place says whether a sentence starts here, how the word is capitalised,
+    and whether it or the word before is a given name or has a capital.
+    """
+    bare = _without_marks(words)
     kinds = _KIND[words.data]
     holds = np.zeros(len(words), np.int64)
     for k in range(5):
@@ -113,14 +183,32 @@ def _features(words: Words, known: np.ndarray) -> np.ndarray:
         holds |= (total[words.ends] > total[words.starts]).astype(np.int64) << k
     length = np.searchsorted([4, 10, 18], words.ends - words.starts, "left")
     shape = (kinds[words.starts] * 32 + holds) * 4 + length
-    hashes = words.hashes()
+
+    hashes, starts = bare.hashes(), _line_starts(words)
     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
     word = np.where(known[at] == hashes, at + 1, 0)
-    before, rows = np.zeros((2, len(words)), np.int64), words.rows()
+    lines = np.cumsum(starts)
+    before = np.zeros((2, len(words)), np.int64)
     for k in (1, 2):
-        before[k - 1, k:] = np.where(rows[k:] == rows[:-k], word[:-k], 0)
+        before[k - 1, k:] = np.where(lines[k:] == lines[:-k], word[:-k], 0)
+
+    capital = _KIND[words.data[bare.starts]] == 1
+    capital |= (words.data[bare.starts] == 0xC3) & (words.data[np.minimum(bare.starts + 1, len(words.data) - 1)] < 0x9F)  # À to Þ
+    case = capital + 2 * (holds & 1)  # neither, all capitals, small letters, a capital and small letters
+    given = np.isin(hashes, _given_names())
+    ended = np.isin(words.data[words.ends - 1], np.frombuffer(b".!?:", np.uint8))
+    same = ~starts[1:]
+    place = case * 32 + given * 16
+    place[1:] += same * (given[:-1] * 8 + capital[:-1] * 4 + ended[:-1] * 2)
+    place += starts
     size = len(known) + 1
-    return np.stack([shape, _SHAPES + word, _SHAPES + size + before[0], _SHAPES + 2 * size + before[1]], 1)
+    first = _SHAPES + _PLACES
+    return np.stack([shape, _SHAPES + place, first + word, first + size + before[0], first + 2 * size + before[1]], 1)
+
+
+@lru_cache(maxsize=1)
+def _given_names() -> np.ndarray:
+    return Words(pa.array(GIVEN_NAMES)).hashes()
 
 
 @lru_cache(maxsize=1)
@@ -128,12 +216,12 @@ def word_model() -> tuple[ChainModel, np.ndarray]:
     """The model and the hashes of the words that it knows, trained on ``training_sentences``."""
     texts, labels = zip(*training_sentences(), strict=True)
     words = Words(pa.array(texts))
-    hashes, counts = np.unique(words.hashes()[np.array([c == "o" for row in labels for c in row])], return_counts=True)
-    known = hashes[counts >= 2]
+    hashes, counts = np.unique(_without_marks(words).hashes()[np.array([c == "o" for row in labels for c in row])], return_counts=True)
+    known = hashes[counts >= 20]
     features = _features(words, known)
     parts = [slice(a, b) for a, b in zip(words.first, words.first[1:], strict=False)]
     numbers = [np.array(["ons".index(c) for c in row]) for row in labels]
-    return fit_chain([features[p] for p in parts], numbers, _SHAPES + 3 * (len(known) + 1), 3), known
+    return fit_chain([features[p] for p in parts], numbers, _SHAPES + _PLACES + 3 * (len(known) + 1), 3), known
 
 
 def _model_spans(texts: pa.Array, model: ChainModel, known: np.ndarray) -> list[list[tuple[str, int, int]]]:
@@ -142,9 +230,7 @@ def _model_spans(texts: pa.Array, model: ChainModel, known: np.ndarray) -> list[
     spans: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
     if not len(words):
         return spans
-    breaks = np.append(0, np.cumsum(words.data == 0x0A))[words.starts]
-    rows = words.rows()
-    starts = np.flatnonzero(np.append(True, (breaks[1:] != breaks[:-1]) | (rows[1:] != rows[:-1])))
+    rows, starts = words.rows(), np.flatnonzero(_line_starts(words))
     labels = model.decode(_features(words, known), starts)
     begins = labels > 0
     begins[1:] &= (labels[1:] != labels[:-1]) | (rows[1:] != rows[:-1])

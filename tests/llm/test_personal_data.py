@@ -49,6 +49,54 @@ def test_decoding_finds_the_best_of_all_labellings():
         assert max(itertools.product(range(3), repeat=n), key=lambda y: score(x, list(y))) == tuple(labels[start : start + n])
 
 
+# Made up for this test and not among the training sentences. Names stand in brackets.
+SENTENCES = """
+Yesterday [Maria Lindqvist] opened the new library in the harbour district.
+The report was written by [Thomas Okafor] and checked twice.
+[Sarah Whitfield] teaches chemistry at a school near the coast.
+We asked [Daniel Moreau] whether the bridge would reopen.
+My name is [Torvald Eskelinen] and I rent the flat upstairs.
+Please contact Mr. [Castellanos] about the broken window.
+Dear Mrs. [Abernathy], your parcel has arrived.
+Dr. [Ingrid Vasquez] will see you at nine.
+Kind regards, [Bertram Holloway]
+When the rain stopped, [Julia Ferreira] walked home along the canal.
+The prize went to [Peter Novak], who had trained all winter.
+After lunch [Emma] and [Paul] repaired the fence.
+Nobody knew that [Omar Bensaid] had left the city.
+The patient [Leopold Zhang], a baker, was sent home.
+With this in mind, the Council voted against the plan.
+And then nothing happened. Nobody came. The lights went out.
+Thing is, the License does not cover modified files.
+From Monday the Northern Line runs every five minutes.
+Our Terms of Service changed. Read them before you continue.
+Every Spring the Danube floods the lower fields.
+Der Hund schläft unter dem Tisch, und die Katze sitzt am Fenster.
+In der Stadt gibt es einen Markt. Viele Leute kaufen dort Brot.
+Le marché ouvre tôt. Les clients arrivent avant midi.
+BUY NOW!! LIMITED OFFER!! ONLY TODAY!!
+Home | Products | About Us | Contact | Careers
+Python and Java are common languages. Rust is newer.
+To install the package, run the Setup program. Then restart Windows.
+The name is already taken. Choose another one.
+Is the Museum of Modern Art open on Sundays? Yes.
+Contact us for details. Opening hours vary.
+Paris is the capital of France. Berlin is larger.
+He likes coffee. She prefers tea. They both hate mornings.
+Later [Wolfgang Prütz] sold the mill to a neighbour.
+The choir is led by [Ngozi Adeyemi] since last autumn.
+""".strip().splitlines()
+
+
+def test_precision_and_recall_of_names(spark):
+    texts = dict(enumerate(re.sub(r"[\[\]]", "", line) for line in SENTENCES))
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {(r.doc_id, texts[r.doc_id][s.start : s.end]) for r in personal_data(documents).collect() for s in r.found if s.kind == "name"}
+    names = {(k, name) for k, line in enumerate(SENTENCES) for name in re.findall(r"\[(.*?)\]", line)}
+    assert len(found & names) >= 0.9 * len(found)
+    assert len(found & names) >= 0.8 * len(names)
+
+
 def test_names_and_secrets_in_new_sentences(spark):
     texts = {
         1: "We met.\nMy name is Carla Jensen and I agree.",
