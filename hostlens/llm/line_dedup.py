@@ -131,16 +131,22 @@ def repeated_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     own = [F.col(c).alias(f"{c}_b") for c in entries.columns]
     sharing = Window.partitionBy("word")
     leader = F.min(F.struct(*[F.col(c).alias(f"{c}_a") for c in entries.columns if c != "word"])).over(sharing)
-    led = entries.select(*own, leader.alias("leader")).select("*", "leader.*").where(_close(percent))
+    led = entries.select(*own, leader.alias("leader")).select("*", "leader.*").where("first_a < first_b").where(_close(percent))
     settled = save_and_reload(_late(documents, led, percent), f"{folder}/settled")
-    rest = entries.join(broadcast_if_small(settled, "settled lines"), "key", "left_anti").select(own)
-    earlier = entries.select([F.col(c).alias(f"{c}_a") for c in entries.columns])
+    marked = settled.withColumn("settled", F.lit(True))
+    entries = entries.join(broadcast_if_small(marked, "settled lines"), "key", "left")
+
     # The smaller of two similar sets shares one of its very rarest words. Lines of one template differ in just
     # those, so its common words, which only the larger set looks up, pair no such lines.
-    same_word = (F.col("word_a") == F.col("word_b")) & _close(percent)
-    smaller_first = earlier.where(_leading("a", percent)).join(rest, same_word & F.expr("size_a <= size_b"))
-    larger_first = earlier.join(rest.where(_leading("b", percent)), same_word & F.expr("size_a > size_b"))
-    late = settled.unionByName(_late(documents, smaller_first.unionByName(larger_first), percent))
+    smaller = entries.where(f"{100 + percent} * after >= {2 * percent} * size").select([F.col(c).alias(f"{c}_a") for c in entries.columns])
+    larger = entries.select([F.col(c).alias(f"{c}_b") for c in entries.columns])
+    in_order = F.expr("size_a < size_b OR size_a = size_b AND first_a < first_b")
+    open_pair = F.expr("if(first_a < first_b, settled_b, settled_a) IS NULL")
+    pairs = smaller.join(larger, (F.col("word_a") == F.col("word_b")) & in_order & open_pair & _close(percent))
+    ends = [F.struct(F.col(f"first_{x}").alias("first"), F.col(f"key_{x}").alias("key")) for x in "ab"]
+    pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+    pairs = pairs.selectExpr("a.first AS first_a", "a.key AS key_a", "b.first AS first_b", "b.key AS key_b")
+    late = settled.unionByName(_late(documents, pairs, percent))
 
     verdict = classes.select("key", "first", "lines").join(late.withColumn("late", F.lit(True)), "key", "left")
     return (
@@ -168,18 +174,12 @@ def _late(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return _verified(documents, pairs, percent).select(F.col("b").alias("key")).distinct()
 
 
-def _leading(side: str, percent: int) -> Column:
-    """Whether a set of at least this size can be similar if this is the rarest word that the two share."""
-    return F.expr(f"{100 + percent} * after_{side} >= {2 * percent} * size_{side}")
-
-
 def _close(percent: int) -> Column:
-    """Whether a stands before b and the length, position and bit-map filters let the two be similar."""
+    """Whether the length, position and bit-map filters let a and b be similar."""
     needed = f"({percent} * (size_a + size_b))"  # overlap * (100 + percent) has to reach this
     flipped = "(bit_count(map0_a ^ map0_b) + bit_count(map1_a ^ map1_b))"
     return F.expr(
-        f"""first_a < first_b
-        AND 100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)
+        f"""100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)
         AND {100 + percent} * (least(at_a, at_b) + least(after_a, after_b)) >= {needed}
         AND {100 + percent} * (size_a + size_b - {flipped}) >= 2 * {needed}"""
     )
