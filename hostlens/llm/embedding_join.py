@@ -1,9 +1,10 @@
-"""Near-duplicate vectors: an exact cosine join by subspace pigeonhole.
+"""Near-duplicate vectors: an exact cosine join by products of packed blocks.
 
-Unit vectors with cosine c lie at squared distance 2 - 2c. After a rotation that
-spreads it evenly, vectors are cut into blocks; in at least one block two such
-vectors are no further apart than the block's share of that distance. So it is
-enough to join each block by range and to check the pairs found exactly.
+Vectors are packed into blocks, and every pair of blocks is multiplied as two
+matrices in single precision. Only pairs whose cosine lies within the rounding
+error of the limit are computed again in double precision. Blocks are paired
+straight from one saved copy of the vectors, so disk use grows with their
+number, not with the number of pairs.
 """
 
 from __future__ import annotations
@@ -12,30 +13,19 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.operators.components import connected_components
 from hostlens.plans.sizing import run_folder, save_and_reload
 
 COSINE = 0.9
-BLOCK = 16
-"""Dimensions of a block."""
-SLACK = 1e-9
-"""Added to squared distances, so that rounding hides no pair."""
-STORED, PROBES = 4096, 16384
-"""Vectors of one cell that a task keeps, and those that it compares with them."""
-
-_CELL = ["width", "block", "x", "y"]
-_HALF = [(0, 0), (0, 1), (1, -1), (1, 0), (1, 1)]  # with the opposite steps, all neighbours of a cell
-
-
-def _blocks(width: int) -> list[np.ndarray]:
-    return np.array_split(np.arange(width), max(1, width // BLOCK))
-
-
-def _budget(width: int, cosine: float) -> float:
-    return (2 - 2 * cosine) / len(_blocks(width)) + SLACK
+STORED, PROBES = 16384, 1024
+"""Vectors of a block, and how many of them are multiplied at a time."""
+BLOCK_BYTES = 8 << 20
+"""Blocks of wide vectors end at this size."""
+PLANES = 16
+"""Random planes that sort the vectors, so that similar ones mostly share a block."""
 
 
 def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
@@ -49,37 +39,10 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     input row gives one output row.
     """
     folder = run_folder(vectors.sparkSession, "vectors")
+    links = save_and_reload(_links(save_and_reload(_blocks(vectors), f"{folder}/blocks"), _number_type(vectors), cosine), f"{folder}/links")
 
-    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in batches:
-            found: dict[int, tuple[list, list]] = {}
-            for vec_id, values in zip(part.column("vec_id"), part.column("embedding").to_pylist(), strict=True):
-                if not values or None in values or not vec_id.is_valid:
-                    continue
-                vector = np.array(values, float)
-                most = np.abs(vector).max()
-                if np.isfinite(most) and most > 0:
-                    vector /= most
-                    ids, units = found.setdefault(len(vector), ([], []))
-                    ids.append(vec_id.as_py())
-                    units.append(vector / np.linalg.norm(vector))
-            for width, (ids, units) in found.items():
-                rotation = np.linalg.qr(np.random.default_rng(width).standard_normal((width, width)))[0]
-                turned, side = np.array(units) @ rotation, np.sqrt(_budget(width, cosine) + SLACK)
-                data = pa.array([x.tobytes() for x in turned], pa.binary())
-                for k, block in enumerate(_blocks(width)):
-                    cells = np.floor(turned[:, block[:2]] / side).astype(np.int32)
-                    same = np.full(len(ids), width, np.int32), np.full(len(ids), k, np.int32), cells[:, 0], cells[:, -1]
-                    arrays = [*map(pa.array, same), pa.array(ids, part.column("vec_id").type), data]
-                    yield pa.RecordBatch.from_arrays(arrays, [*_CELL, "vec_id", "vector"])
-
-    kind = vectors.schema["vec_id"].dataType.simpleString()
-    schema = f"width int, block int, x int, y int, vec_id {kind}, vector binary"
-    placed = save_and_reload(vectors.select("vec_id", "embedding").mapInArrow(place, schema), f"{folder}/placed")
-    links = save_and_reload(_links(placed, kind, cosine), f"{folder}/links")
-
-    counts = links.where("n > 0").groupBy("a").agg(F.sum("n").alias("n_links"))
-    groups = connected_components(links.where("b is not null").select("a", "b"))
+    counts = links.groupBy("a").agg(F.sum("n").alias("n_links"))
+    groups = connected_components(links.where("a != b").select("a", "b"))
     out = vectors.select("vec_id").join(counts.withColumnRenamed("a", "vec_id"), "vec_id", "left")
     out = out.join(groups.withColumnRenamed("node", "vec_id"), "vec_id", "left")
     component = F.coalesce("component", "vec_id")
@@ -91,92 +54,121 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     )
 
 
-def _links(placed: DataFrame, kind: str, cosine: float) -> DataFrame:
-    """Rows (a, n, null): a has n more links; and (a, 0, b): a and b are linked. The latter join what is not yet joined.
-
-    Vectors of a cell are compared with those of the same and neighbouring
-    cells. Large cells are dealt out over several tasks. A pair that is close in
-    several blocks counts in the first of them.
-    """
-    plan = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / STORED).alias("parts"))
-    steps = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in _HALF])).alias("step")
-    moved = placed.select("width", "block", "x", "y", "vec_id", "vector", steps)
-    same = (F.col("step.i") == 0) & (F.col("step.j") == 0)
-    x, y = (F.col("x") + F.col("step.i")).alias("x"), (F.col("y") + F.col("step.j")).alias("y")
-    probes = moved.select("width", "block", x, y, same.alias("same"), "vec_id", "vector")
-    shares = probes.groupBy(*_CELL).agg(F.ceil(F.count("*") / PROBES).alias("shares"))
-    plan = plan.join(shares, _CELL)
-
-    def one_of(count: str, name: str) -> Column:
-        return F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int").alias(name)
-
-    def each_of(count: str, name: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count).cast("int") - 1)).alias(name)
-
-    rest = ["vec_id", "vector"]
-    stored = placed.join(plan, _CELL).select(*_CELL, one_of("parts", "part"), each_of("shares", "share"), F.lit(0).alias("role"), *rest)
-    role = F.when(F.col("same"), 1).otherwise(2).alias("role")
-    probes = probes.join(plan, _CELL).select(*_CELL, each_of("parts", "part"), one_of("shares", "share"), role, *rest)
-    task = [*_CELL, "part", "share"]
+def _number_type(vectors: DataFrame) -> type:
+    return np.float32 if vectors.schema["embedding"].dataType.elementType.typeName() == "float" else np.float64
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, ids, held, group = None, [], [], {}
 
-        def root(key):
-            while group.get(key, key) != key:
-                key = group[key]
-            return key
+def _blocks(vectors: DataFrame) -> DataFrame:
+    """Usable vectors in blocks: columns width, ids, vectors (their numbers as bytes), block."""
+    number, most = _number_type(vectors), STORED
 
+    def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes: dict[int, np.ndarray] = {}
         for part in batches:
-            rows = list(zip(*(part.column(k).to_pylist() for k in range(len(task))), strict=True))
-            edges = [0, *[k for k in range(1, len(rows)) if rows[k] != rows[k - 1]], len(rows)]
-            roles, names, data = (part.column(k).to_pylist() for k in ("role", "vec_id", "vector"))
-            for start, end in zip(edges, edges[1:], strict=False):
-                if start == end:
+            rows = []
+            for vec_id, cell in zip(part.column("vec_id"), part.column("embedding"), strict=True):
+                if not vec_id.is_valid or not cell.is_valid or not len(cell.values) or cell.values.null_count:
                     continue
-                if rows[start] != at:
-                    at, ids, held, group = rows[start], [], [], {}
-                first = next((k for k in range(start, end) if roles[k]), end)
-                ids += names[start:first]
-                held += data[start:first]
-                counts: dict = {}
-                joined = []
-                if held and first < end:
-                    stored = np.frombuffer(b"".join(held)).reshape(len(held), at[0])
-                    for begin in range(first, end, 512):
-                        some = slice(begin, min(begin + 512, end))
-                        probe = np.frombuffer(b"".join(data[some])).reshape(-1, at[0])
-                        for i, j in _close(stored, probe, at[1], cosine):
-                            a, b = ids[i], names[begin + j]
-                            if a == b or roles[begin + j] == 1 and a > b:
-                                continue
-                            counts[a], counts[b] = counts.get(a, 0) + 1, counts.get(b, 0) + 1
-                            c, d = root(a), root(b)
-                            if c != d:
-                                group[max(c, d)] = min(c, d)
-                                joined.append((a, b))
-                kind_of = part.column("vec_id").type
-                a = pa.array([*counts, *(x for x, _ in joined)], kind_of)
-                b = pa.array([*[None] * len(counts), *(x for _, x in joined)], kind_of)
-                n = pa.array([*counts.values(), *[0] * len(joined)], pa.int64())
-                yield pa.RecordBatch.from_arrays([a, n, b], ["a", "n", "b"])
-
-    dealt = stored.unionByName(probes).repartition(*task).sortWithinPartitions(*task, "role")
-    return dealt.mapInArrow(compare, f"a {kind}, n long, b {kind}")
-
-
-def _close(stored: np.ndarray, probe: np.ndarray, block: int, cosine: float) -> list[tuple[int, int]]:
-    """Pairs that are similar and close in this block, but in none before."""
-    blocks, budget = _blocks(stored.shape[1]), _budget(stored.shape[1], cosine)
-    a, b = stored[:, blocks[block]], probe[:, blocks[block]]
-    distance = (a**2).sum(1)[:, None] + (b**2).sum(1) - 2 * a @ b.T
-    i, j = np.nonzero(distance <= budget + SLACK)
-    near = (stored[i] * probe[j]).sum(1) >= cosine - 1e-15
-    i, j = i[near], j[near]
-    squares = (stored[i] - probe[j]) ** 2
-    in_block = np.stack([squares[:, k].sum(1) for k in blocks], 1) <= budget
-    first = in_block.argmax(1) == block
-    return list(zip(i[first].tolist(), j[first].tolist(), strict=True))
+                vector = cell.values.to_numpy().astype(number)
+                if np.isfinite(vector).all() and vector.any():
+                    width = len(vector)
+                    if width not in planes:
+                        planes[width] = np.random.default_rng(width).standard_normal((PLANES, width))
+                    sides = planes[width] @ (vector / np.abs(vector).max()) > 0
+                    rows.append((width, int(sides @ (1 << np.arange(PLANES))), vec_id.as_py(), vector.tobytes()))
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            types = pa.int32(), pa.int32(), part.column("vec_id").type, pa.binary()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["width", "side", "vec_id", "vector"])
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, tuple[list, list]] = {}
+        kind = None
+
+        def block(width: int) -> pa.RecordBatch:
+            ids, data = held.pop(width)
+            arrays = [pa.array([width], pa.int32()), pa.array([ids], pa.list_(kind)), pa.array([b"".join(data)], pa.binary())]
+            return pa.RecordBatch.from_arrays(arrays, ["width", "ids", "vectors"])
+
+        for part in batches:
+            kind = part.column("vec_id").type
+            for width, vec_id, vector in zip(*(part.column(c).to_pylist() for c in ("width", "vec_id", "vector")), strict=True):
+                ids, data = held.setdefault(width, ([], []))
+                ids.append(vec_id)
+                data.append(vector)
+                if len(ids) >= most or len(ids) * len(vector) >= BLOCK_BYTES:
+                    yield block(width)
+        for width in list(held):
+            yield block(width)
+
+    kind = vectors.schema["vec_id"].dataType.simpleString()
+    placed = vectors.select("vec_id", "embedding").mapInArrow(place, f"width int, side int, vec_id {kind}, vector binary")
+    dealt = placed.repartitionByRange(-(-vectors.count() // most) or 1, "width", "side", F.xxhash64("vec_id"))
+    return dealt.mapInArrow(pack, f"width int, ids array<{kind}>, vectors binary").withColumn("block", F.monotonically_increasing_id())
+
+
+def _links(blocks: DataFrame, number: type, cosine: float) -> DataFrame:
+    """Rows (a, n, b): a has n more links, and links join it to b, which may be a itself."""
+    step = PROBES
+
+    def unit(cell: pa.Scalar, width: int) -> np.ndarray:
+        rows = np.frombuffer(cell.as_buffer(), number).reshape(-1, width).astype(np.float64)
+        rows /= np.abs(rows).max(1, keepdims=True)
+        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            for width, same, ids, others, first, second in zip(*part.columns, strict=True):
+                names = pa.concat_arrays([ids.values, others.values])
+                coded = names.dictionary_encode()
+                code = coded.indices.to_numpy()
+                count, group = np.zeros(len(coded.dictionary), np.int64), np.arange(len(coded.dictionary))
+                left, right = unit(first, width.as_py()), unit(second, width.as_py())
+                for i, j in _close(left, right, same.as_py(), step, cosine):
+                    a, b = code[i], code[len(left) + j]
+                    a, b = a[a != b], b[a != b]
+                    count += np.bincount(a, minlength=len(count)) + np.bincount(b, minlength=len(count))
+                    _join(group, a, b)
+                linked = np.flatnonzero(count)
+                found = coded.dictionary.take(pa.array(linked)), pa.array(count[linked]), coded.dictionary.take(pa.array(group[linked]))
+                yield pa.RecordBatch.from_arrays(list(found), ["a", "n", "b"])
+
+    kind = blocks.schema["ids"].dataType.elementType.simpleString()
+    one, other = blocks.alias("one"), blocks.alias("other").hint("shuffle_replicate_nl")
+    pairs = one.join(other, F.expr("one.width = other.width and one.block <= other.block")).selectExpr(
+        "one.width", "one.block = other.block as same", "one.ids", "other.ids as others", "one.vectors as first", "other.vectors as second"
+    )
+    return pairs.mapInArrow(compare, f"a {kind}, n long, b {kind}")
+
+
+def _close(left: np.ndarray, right: np.ndarray, same: bool, step: int, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of unit vectors with a cosine of at least ``cosine``; each pair once if both sides are the ``same``."""
+    error = (left.shape[1] + 4) * 2.0**-23
+    rough, rough_right = left.astype(np.float32), right.astype(np.float32)
+    for start in range(0, len(left), step):
+        for begin in range(start if same else 0, len(right), step):
+            product = rough[start : start + step] @ rough_right[begin : begin + step].T
+            at = np.flatnonzero(product >= np.float32(cosine - error))
+            if not len(at):
+                continue
+            i, j = np.divmod(at, product.shape[1])
+            linked = product.ravel()[at] > np.float32(cosine + error)
+            i, j = i + start, j + begin
+            unsure = np.flatnonzero(~linked)
+            linked[unsure] = (left[i[unsure]] * right[j[unsure]]).sum(1) >= cosine - 1e-15
+            if same:
+                linked &= i < j
+            yield i[linked], j[linked]
+
+
+def _join(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Join the groups of linked members; ``group`` holds the smallest member of each one's group."""
+    while len(a):
+        low, high = np.minimum(group[a], group[b]), np.maximum(group[a], group[b])
+        apart = low != high
+        a, b = a[apart], b[apart]
+        np.minimum.at(group, high[apart], low[apart])
+        while (group[group] != group).any():
+            group[:] = group[group]
 
 
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,3 +39,11 @@ def test_links_match_all_pairs(spark, monkeypatch, stored, width):
 
 def test_no_vectors(spark):
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_saved_steps_stay_near_the_size_of_the_vectors(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(embedding_join, "run_folder", lambda spark, label: f"{tmp_path}/{label}")
+    rows = np.random.default_rng(5).standard_normal((3000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    assert similar_vectors(table).where("n_links = 0").count() == len(rows)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < 1.5 * rows.nbytes
