@@ -51,3 +51,12 @@ def test_step_plans_have_no_python_or_nested_loops(card):
         for bad in ("NestedLoop", "CartesianProduct", "PythonUDF", "ArrowEvalPython", "BatchEvalPython"):
             assert bad not in plan, name
     assert "BroadcastHashJoin" in _plan(steps["triplets"]) and "Exchange hashpartitioning" not in _plan(steps["triplets"])
+
+
+def test_lines_are_not_parsed_again_to_find_json_documents(spark):
+    from hostlens.sources.feeds import flatten_json_dumps
+
+    lines = spark.createDataFrame([("a", 1, 1, 1, '{"ip": "10.0.0.1"}')], "src_file string, fetched_at long, line_id long, line_no long, line string")
+    flat = flatten_json_dumps(lines, ("ip",))
+    assert "min_by" not in flat._jdf.queryExecution().optimizedPlan().toString()
+    assert flat.count() == 1
