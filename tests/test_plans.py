@@ -60,3 +60,13 @@ def test_lines_are_not_parsed_again_to_find_json_documents(spark):
     flat = flatten_json_dumps(lines, ("ip",))
     assert "min_by" not in flat._jdf.queryExecution().optimizedPlan().toString()
     assert flat.count() == 1
+
+
+def test_names_are_not_split_for_each_suffix_length(spark):
+    from hostlens.operators.domains import with_registrable_domain
+
+    rules = spark.createDataFrame([("uk", "plain"), ("co.uk", "plain")], "suffix string, kind string")
+    hosts = spark.createDataFrame([("a.b.co.uk",), ("co.uk",), ("b.uk",), ("",), (None,)], "host string")
+    found = with_registrable_domain(hosts, "host", rules)
+    assert "split(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.host: r.domain for r in found.collect()} == {"a.b.co.uk": "b.co.uk", "co.uk": None, "b.uk": "b.uk", "": None, None: None}
