@@ -33,6 +33,11 @@ def test_dns_extraction_plan(card):
         assert bad not in plan
 
 
+def test_each_dns_field_is_taken_from_the_record_once(card):
+    plan = _plan(dom.classify_dns_lines(card.dns_lines, card.rules))
+    assert (plan.count("$.rrname"), plan.count("$.time_last")) == (1, 1)
+
+
 def test_step_plans_have_no_python_or_nested_loops(card):
     from hostlens.operators import metrics as met
     from hostlens.operators import reports as rep
