@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from hostlens.functions.times import iso_epoch_seconds
 from hostlens.operators import domains as dom
 from hostlens.plans.scorecard import Scorecard
 from hostlens.sources import feeds as fd
@@ -38,6 +39,11 @@ def test_each_dns_field_is_taken_from_the_record_once(card):
     assert (plan.count("$.rrname"), plan.count("$.time_last")) == (1, 1)
 
 
+def test_event_times_stay_small_enough_to_compile(spark):
+    times = spark.range(1).selectExpr("cast(id as string) as t").select(iso_epoch_seconds("t"))
+    assert len(times._jdf.queryExecution().analyzed().toString()) < 10_000
+
+
 def test_step_plans_have_no_python_or_nested_loops(card):
     from hostlens.operators import metrics as met
     from hostlens.operators import reports as rep
