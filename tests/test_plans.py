@@ -81,3 +81,11 @@ def test_names_are_not_split_for_each_suffix_length(spark):
     found = with_registrable_domain(hosts, "host", rules)
     assert "split(" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert {r.host: r.domain for r in found.collect()} == {"a.b.co.uk": "b.co.uk", "co.uk": None, "b.uk": "b.uk", "": None, None: None}
+
+
+def test_an_address_is_trimmed_once(spark):
+    from hostlens.functions.addresses import parse_ip
+
+    parsed = spark.createDataFrame([(" 10.0.0.1\t",), ("::1",), ("x",)], "c string").select(parse_ip("c").alias("a"))
+    assert parsed._jdf.queryExecution().analyzed().toString().count("trim(") == 1
+    assert [r.a and (r.a.ip, r.a.lo) for r in parsed.collect()] == [("10.0.0.1", 10 * 2**24 + 1), ("::1", 1), None]
