@@ -11,7 +11,7 @@ from hostlens import jobs
 from hostlens.plans.scorecard import Scorecard
 
 
-@pytest.mark.parametrize("job", ["merge_reports", "shared_hosting_counts"])
+@pytest.mark.parametrize("job", ["merge_reports", "write_report_csv", "shared_hosting_counts"])
 def test_feeds_and_dns_lines_are_read_side_by_side(spark, data_dir, monkeypatch, job):
     both = threading.Barrier(2, timeout=60)
 
