@@ -14,6 +14,7 @@ from hostlens.operators import reports as rep
 from hostlens.operators.attribution import UNKNOWN, attribute
 from hostlens.operators.snapshots import snapshot_rows, with_snapshot_date
 from hostlens.plans.scorecard import Scorecard
+from hostlens.plans.sizing import spread
 from hostlens.sinks.reports import write_report_by
 from hostlens.sources.tables import read_table
 
@@ -57,7 +58,8 @@ class ScorecardHistory(Scorecard):
 
     @cached_property
     def provider_rows(self) -> DataFrame:
-        return self.stage("provider_rows", snapshot_rows(self.snapshots).withColumn("org", _dated("org")))
+        # The saved rows are few bytes but hold many prefixes to parse, which one task would do alone.
+        return spread(self.stage("provider_rows", snapshot_rows(self.snapshots).withColumn("org", _dated("org"))))
 
     @cached_property
     def prefixes(self) -> DataFrame:

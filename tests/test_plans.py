@@ -89,3 +89,10 @@ def test_an_address_is_trimmed_once(spark):
     parsed = spark.createDataFrame([(" 10.0.0.1\t",), ("::1",), ("x",)], "c string").select(parse_ip("c").alias("a"))
     assert parsed._jdf.queryExecution().analyzed().toString().count("trim(") == 1
     assert [r.a and (r.a.ip, r.a.lo) for r in parsed.collect()] == [("10.0.0.1", 10 * 2**24 + 1), ("::1", 1), None]
+
+
+def test_dated_provider_rows_are_parsed_by_all_cores(spark, data_dir):
+    from hostlens.plans.history import ScorecardHistory
+
+    rows = ScorecardHistory.from_folder(spark, f"{data_dir}/sf0.001").provider_rows
+    assert rows.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
