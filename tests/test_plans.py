@@ -44,6 +44,23 @@ def test_event_times_stay_small_enough_to_compile(spark):
     assert len(times._jdf.queryExecution().analyzed().toString()) < 10_000
 
 
+def test_usual_event_times_are_read_without_a_format(spark):
+    texts = ["2024-01-01T12:00:00Z", "2024-01-01 12:00:00", "2024-01-01T12:00:00+00:00", "2024-01-01T12:00:00+02:00", "2024-02-30T12:00:00Z", None]
+    times = spark.createDataFrame([(t,) for t in texts], "t string").select(iso_epoch_seconds("t").alias("s"))
+    assert "as timestamp)" in times._jdf.queryExecution().analyzed().toString().lower()
+    assert [r.s for r in times.collect()] == [1704110400, 1704110400, 1704110400, 1704103200, None, None]
+
+
+def test_pairs_come_from_the_saved_lines(spark, tmp_path):
+    # Made-up record.
+    record = '{"rrname": "a.b.com.", "rdata": ["10.0.0.1", "10.0.0.2"], "time_last": 5}'
+    dns = spark.createDataFrame([(1, "s", 1, record)], "line_id long, src_file string, line_no long, line string").selectExpr("*", "timestamp_seconds(9) as loaded_at")
+    suffixes = spark.createDataFrame([(1, "com")], "line_no long, line string")
+    found = Scorecard(dns, None, None, None, suffixes, work_dir=str(tmp_path)).pairs
+    assert sorted((r.domain, r.pos, r.ip, r.time_last) for r in found.collect()) == [("b.com", 0, "10.0.0.1", 5), ("b.com", 1, "10.0.0.2", 5)]
+    assert {f.name for f in tmp_path.glob("*/*")} == {"suffix_rules", "classified"}
+
+
 def test_step_plans_have_no_python_or_nested_loops(card):
     from hostlens.operators import metrics as met
     from hostlens.operators import reports as rep
