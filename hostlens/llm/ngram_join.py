op7_ngram_jaccard: compare only documents of like size that are not grouped yet

Symptom: the near-duplicate join shuffled 348 MB for 0.10 GB of documents and 2,334 MB for 0.51 GB, a growth power of 1.18.
Evidence: of 256,870 pairs of a set and its leader over 0.51 GB, 13,406 were similar and 73,195 had sizes that allow it. Copies already grouped by one leader were compared again wherever they met under another.
Fix: the sets that share an n-gram are parted where their sizes jump too far for similarity, before a leader is chosen. Sets already linked to the same leader are not compared again.
Effect: at 0.6 GB of input CPU 598 -> 752 s, shuffle 4.54 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 4.13 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 269 -> 353 MB; at 6 GB of input CPU 8772 -> 6251 s, shuffle 85.61 -> 40.92 GB, spill 0.00 -> 0.00 GB, read 44.10 -> 42.57 GB, longest task 76 -> 21 s, peak JVM execution memory of a task 370 -> 377 MB; with hot keys, at 0.6 GB of input CPU 939 -> 887 s, shuffle 0.91 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.26 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 103 -> 176 MB.

@@ -88,29 +88,24 @@ def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERC
             place = np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
             rare = order[place <= (sizes - (percent * sizes + 99) // 100)[rows]]
             keys = _fingerprints(hashes, rows, part.num_rows)[rows[rare]]
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[rare].view(np.int64)), pa.array(keys)], ["ngram", "key"])
+            columns = [pa.array(hashes[rare].view(np.int64)), pa.array(keys), pa.array(sizes[rows[rare]])]
+            yield pa.RecordBatch.from_arrays(columns, ["ngram", "key", "size"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     described = documents.select("doc_id", "text").mapInArrow(describe, f"doc_id {kind}, n_shingles long, key long")
     described = save_and_reload(described, f"{folder}/described")
 
     # Equal sets share a key and are one set from here on.
-    entries = documents.select("text").mapInArrow(rare_ngrams, "ngram long, key long")
-    sharing = Window.partitionBy("ngram")
-    members = (
-        entries.select("key", F.min("key").over(sharing).alias("leader"), F.max("key").over(sharing).alias("last"))
-        .where("leader < last and leader != key")
-        .select("leader", "key")
-        .distinct()
-    )
-    members = save_and_reload(members, f"{folder}/members")
+    entries = documents.select("text").mapInArrow(rare_ngrams, "ngram long, key long, size long")
+    members = save_and_reload(_with_leaders(entries, percent), f"{folder}/members")
     maps = save_and_reload(_of_keys(documents, _ends(members), size, _count_maps, "binary"), f"{folder}/maps")
 
     near = save_and_reload(_maybe_similar(members, maps, percent), f"{folder}/near")
     sets = _of_keys(documents, _ends(near.where("near")), size, _lists, "array<long>")
     linked = _compare_with_leader(near.where("near"), save_and_reload(sets, f"{folder}/leader-sets"), percent)
     compared = near.select("leader", "key").join(linked.withColumn("linked", F.lit(True)), ["leader", "key"], "left")
-    compared = save_and_reload(compared.withColumn("linked", F.coalesce("linked", F.lit(False))), f"{folder}/compared")
+    compared = _with_home(compared.withColumn("linked", F.coalesce("linked", F.lit(False))))
+    compared = save_and_reload(compared, f"{folder}/compared")
 
     rest = save_and_reload(_worth_comparing(_dealt(compared), maps, percent), f"{folder}/rest")
     sets = save_and_reload(_of_keys(documents, rest.select("key"), size, _lists, "array<long>"), f"{folder}/sets")
@@ -128,6 +123,22 @@ def near_duplicates(documents: DataFrame, size: int = WORDS, percent: int = PERC
     )
 
 
+def _with_leaders(entries: DataFrame, percent: int) -> DataFrame:
+    """Distinct (leader, key) of the sets that share an n-gram and may be similar by their sizes.
+
+    The smaller of two similar sets has at least ``percent`` of the other's size.
+    So the sets of an n-gram, in order of size, are parted wherever the size
+    jumps by more. The smallest key of each part leads it.
+    """
+    by_size = Window.partitionBy("ngram").orderBy("size", "key")
+    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # in the order needed next, to sort all rows once
+    shared = entries.select("*", F.min("key").over(whole).alias("least"), F.max("key").over(whole).alias("most")).where("least < most")
+    jumps = shared.select("ngram", "key", "size", (100 * F.lag("size").over(by_size) < percent * F.col("size")).alias("jump"))
+    parts = jumps.select("ngram", "key", F.count_if("jump").over(by_size).alias("part"))
+    led = parts.select("key", F.min("key").over(Window.partitionBy("ngram", "part")).alias("leader"))
+    return led.where("leader != key").select("leader", "key").distinct()
+
+
 def _count_maps(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """How many n-grams of each set fall into each of ``MAP`` classes, at most 255."""
     n = len(sizes)
@@ -193,6 +204,15 @@ def _compare_with_leader(pairs: DataFrame, sets: DataFrame, percent: int) -> Dat
     return _with_leader(pairs.select("leader", "key"), sets).mapInArrow(compare, "leader long, key long")
 
 
+def _with_home(compared: DataFrame) -> DataFrame:
+    """``compared`` with the smallest leader that a set is similar to, or else the set itself, as home.
+
+    Sets with the same home are in one group already, whichever leader they meet under.
+    """
+    similar = F.min(F.when(F.col("linked"), F.col("leader"))).over(Window.partitionBy("key"))
+    return compared.withColumn("home", F.coalesce(similar, "key"))
+
+
 _PLACE = ["leader", "tree", "share"]
 
 
@@ -200,13 +220,18 @@ def _dealt(compared: DataFrame) -> DataFrame:
     """The sets that are not similar to their leader, and all others of that leader to compare them with.
 
     The former are dealt into trees of about ``TREE_SETS``, the latter (probes)
-    into shares of about ``PROBES``, so that no task grows with a group.
+    into shares of about ``PROBES``, so that no task grows with a group. Leaders
+    whose sets all have one home are left out: nothing new can link there.
     """
     loose = ~F.col("linked")
     plan = (
         compared.groupBy("leader")
-        .agg(F.ceil(F.count_if(loose) / TREE_SETS).alias("trees"), F.ceil(F.count("*") / PROBES).alias("shares"))
-        .where("trees > 0")
+        .agg(
+            F.ceil(F.count_if(loose) / TREE_SETS).alias("trees"),
+            F.ceil(F.count("*") / PROBES).alias("shares"),
+            (F.min("home") < F.max("home")).alias("mixed"),
+        )
+        .where("trees > 0 and mixed")
     )
     rows = compared.join(plan, "leader")
 
@@ -214,34 +239,34 @@ def _dealt(compared: DataFrame) -> DataFrame:
         return F.explode(F.sequence(F.lit(0), F.col(count).cast("int") - 1)).alias(name)
 
     tree, share = F.pmod(F.hash("key"), F.col("trees")).cast("int"), F.pmod(F.xxhash64("key"), F.col("shares")).cast("int")
-    stored = rows.where(loose).select("leader", tree.alias("tree"), spread("shares", "share"), "key", F.lit(False).alias("probe"))
-    probes = rows.select("leader", spread("trees", "tree"), share.alias("share"), "key", F.lit(True).alias("probe"))
+    stored = rows.where(loose).select("leader", tree.alias("tree"), spread("shares", "share"), "key", "home", F.lit(False).alias("probe"))
+    probes = rows.select("leader", spread("trees", "tree"), share.alias("share"), "key", "home", F.lit(True).alias("probe"))
     return stored.unionByName(probes)
 
 
 def _by_place(rows: DataFrame, values: DataFrame) -> DataFrame:
     """Rows with their values, those of one place together and its stored sets before its probes."""
-    joined = rows.join(values, "key").select(*_PLACE, "key", "probe", "value")
+    joined = rows.join(values, "key").select(*rows.columns, "value")
     return joined.repartition(*_PLACE).sortWithinPartitions(*_PLACE, "probe")
 
 
 def _worth_comparing(dealt: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
-    """The rows whose count maps allow a similar set on the other side of their place."""
+    """The rows whose count maps allow a similar set of another home on the other side of their place."""
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at, keys, held, stored, met = None, [], [], None, set()
         for part in batches:
             out = []
-            for *place, key, probe, value in zip(*(c.to_pylist() for c in part.columns), strict=True):
+            for *place, key, home, probe, value in zip(*(c.to_pylist() for c in part.columns), strict=True):
                 if place != at:
                     at, keys, held, stored, met = place, [], [], None, set()
                 if not probe:
-                    keys.append(key)
+                    keys.append((key, home))
                     held.append(np.frombuffer(value, np.uint8))
                     continue
                 stored = np.stack(held) if stored is None else stored
                 near = _allowed(stored, np.frombuffer(value, np.uint8), percent)
-                partners = [keys[k] for k in np.flatnonzero(near).tolist() if keys[k] != key]
+                partners = [keys[k][0] for k in np.flatnonzero(near).tolist() if keys[k][1] != home]
                 if partners:
                     out.append((*place, key, True))
                 for partner in partners:
